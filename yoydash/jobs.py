@@ -83,3 +83,194 @@ def publish_sales_fact(spark: SparkSession, base_dir: str, config: ReportConfig
     return written.select("site_number", "week_end_date", "unified_category", "unified_sub_category",
                           "product_key", "units_cy", "units_py", "sales_cy", "sales_py", "brand_group",
                           "same_site", "site_week_key")
+
+
+# ---- single stages of the pipeline --------------------------------------------
+
+def franchise_sites(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Full-franchise sites of the site master."""
+    return pipeline.franchise(_sources(spark, base_dir), config)
+
+
+def repair_business_unit(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Every sales line with its repaired and its reported business unit."""
+    sources = _sources(spark, base_dir)
+    repaired = periods.repair_business_unit(sources.pos_sales, pipeline.franchise(sources, config), config)
+    return repaired.select("sale_line_id", "site_number", "region", "business_unit_raw", "business_unit")
+
+
+def _scoped_window(spark, base_dir, config, current: bool):
+    sources = _sources(spark, base_dir)
+    w = pipeline.windows_for(config)
+    start, end = (w.cy_start, w.cy_end) if current else (w.py_start, w.py_end)
+    return pipeline.scoped_sales(sources, config, start, end), sources
+
+
+def scope_sales_current(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Current-year in-scope lines with a known business unit."""
+    scoped, _ = _scoped_window(spark, base_dir, config, True)
+    return scoped.select("sale_line_id", "site_number", "business_date", "unified_category", "business_unit",
+                         "single_units", "sales_usd")
+
+
+def scope_sales_prior(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Prior-year in-scope lines with a known business unit."""
+    scoped, _ = _scoped_window(spark, base_dir, config, False)
+    return scoped.select("sale_line_id", "site_number", "business_date", "unified_category", "business_unit",
+                         "package_qty", "sales_usd")
+
+
+def fiscal_calendar(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Day-level fiscal calendar over both windows with last-year dates."""
+    return pipeline.calendar(_sources(spark, base_dir), config)
+
+
+def _aligned(spark, base_dir, config):
+    scoped, sources = _scoped_window(spark, base_dir, config, False)
+    return periods.align_prior_year(scoped, pipeline.calendar(sources, config))
+
+
+def align_prior_year(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Prior-year lines with the fiscal week of the day 364 days later."""
+    return _aligned(spark, base_dir, config).select(
+        "sale_line_id", "site_number", "business_date", "aligned_date", "week_end_date", "fiscal_year",
+        "fiscal_week", "package_qty", "sales_usd")
+
+
+def item_label(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Dashboard item label and cleaned brand of every sales line."""
+    from yoydash.functions.columns import clean_brand, item_upc_desc
+
+    sales = _sources(spark, base_dir).pos_sales
+    return sales.select("sale_line_id", item_upc_desc().alias("item_upc_desc"), clean_brand().alias("brand"))
+
+
+def brand_key(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Brand-group lookup key for each distinct category, manufacturer and brand."""
+    from yoydash.functions.columns import brand_key as key, clean_brand
+
+    sales = _sources(spark, base_dir).pos_sales
+    return (sales.select("unified_category", "manufacturer", "brand").distinct()
+            .withColumn("_clean", clean_brand())
+            .withColumn("brand_desc", key(config, brand="_clean"))
+            .drop("_clean"))
+
+
+def category_horizon(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Fact rows inside each category's reporting horizon."""
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return dimensions.category_horizon(fact, config).select(
+        "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
+        "units_cy", "units_py", "same_site")
+
+
+_GRAIN_SAMPLE = ("site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
+                 "item_upc_desc", "brand", "package_qty", "promotion_key")
+
+
+def weekly_current(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Current-year lines rolled up to the weekly grain in their own fiscal week."""
+    scoped, _ = _scoped_window(spark, base_dir, config, True)
+    return compare.weekly_current(scoped).select(*_GRAIN_SAMPLE, "units_cy", "sales_cy")
+
+
+def weekly_prior(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Prior-year lines rolled up to the weekly grain in the aligned fiscal week."""
+    return (compare.weekly_prior(_aligned(spark, base_dir, config), config.py_units_col)
+            .select(*_GRAIN_SAMPLE, "units_py", "sales_py"))
+
+
+def tb_share(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Measure totals and touch-button liquor share per site, week, category and sub-category."""
+    return classify.tb_share(weekly_comparison(spark, base_dir, config), config)
+
+
+def liquor_qualification(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Per Liquor site-week and sub-category, whether each year qualifies."""
+    shares = classify.tb_share(weekly_comparison(spark, base_dir, config), config)
+    liquor = shares.where(F.col("unified_category").isin(*config.share_rule_categories))
+    return classify.liquor_qualification(liquor, config).select(
+        "site_number", "week_end_date", "unified_sub_category", "liquor_site_cy", "liquor_site_py")
+
+
+def enrich_brand(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly rows with their brand group."""
+    sources = _sources(spark, base_dir)
+    weekly = enrich.with_brand_key(pipeline.weekly_comparison(sources, config), config)
+    return enrich.enrich_brand(weekly, sources.brand_mapping, config).select(
+        "site_number", "week_end_date", "unified_category", "product_key", "country", "brand_desc",
+        "brand_group", "sales_cy", "sales_py")
+
+
+def enrich_fixtures(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly rows with store fixture flags."""
+    sources = _sources(spark, base_dir)
+    return enrich.enrich_fixtures(pipeline.weekly_comparison(sources, config), sources.site_fixture,
+                                  config).select(
+        "site_number", "week_end_date", "product_key", *enrich.FIXTURE_FLAGS, "fixture_group", "sales_cy")
+
+
+def attach_status(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly rows with the same-site status of their site, week and sub-category."""
+    weekly = weekly_comparison(spark, base_dir, config)
+    status = classify.same_site_status(weekly, config)
+    return classify.attach_status(weekly, status, config.status_by_category).select(
+        "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
+        "units_cy", "units_py", "same_site")
+
+
+def franchise_flag(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Whether each site of the fact is a full franchise."""
+    fact, sources = _fact_and_sources(spark, base_dir, config)
+    return enrich.franchise_flag(fact.select("site_number").distinct(), pipeline.franchise(sources, config),
+                                 config)
+
+
+def active_span(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return dimensions.active_span(fact)
+
+
+def dense_grid(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return dimensions.dense_grid(fact)
+
+
+def site_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return dimensions.site_totals(fact, config)
+
+
+# ---- corrected readings -------------------------------------------------------
+
+_VARIANT_COLUMNS = _GRAIN_SAMPLE + ("market", "business_unit", "units_cy", "units_py", "sales_cy", "sales_py")
+
+
+def weekly_comparison_single_units(spark: SparkSession, base_dir: str,
+                                   config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly comparison with prior-year units counted from units sold."""
+    import dataclasses
+
+    cfg = dataclasses.replace(config, py_units_col="single_units")
+    return weekly_comparison(spark, base_dir, cfg).select(*_VARIANT_COLUMNS)
+
+
+def weekly_comparison_whole_weeks(spark: SparkSession, base_dir: str,
+                                  config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly comparison over two windows of 52 whole weeks without a shared day."""
+    import dataclasses
+
+    cfg = dataclasses.replace(config, include_start=False)
+    return weekly_comparison(spark, base_dir, cfg).select(*_VARIANT_COLUMNS)
+
+
+def sales_fact_status_by_category(spark: SparkSession, base_dir: str,
+                                  config: ReportConfig = DEFAULT) -> DataFrame:
+    """Enriched fact whose status is matched on category too."""
+    import dataclasses
+
+    cfg = dataclasses.replace(config, status_by_category=True)
+    return sales_fact(spark, base_dir, cfg).select(
+        "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
+        "brand_group", "fixture_group", "units_cy", "units_py", "sales_cy", "sales_py", "same_site",
+        "site_week_key")
