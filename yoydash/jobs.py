@@ -274,3 +274,231 @@ def sales_fact_status_by_category(spark: SparkSession, base_dir: str,
         "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
         "brand_group", "fixture_group", "units_cy", "units_py", "sales_cy", "sales_py", "same_site",
         "site_week_key")
+
+
+# ---- checks and audits --------------------------------------------------------
+
+def validate_lookups(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Lookup keys matching more than one row (franchise, brand mapping, site fixture)."""
+    from yoydash.operators import quality
+
+    return quality.validate_lookups(_sources(spark, base_dir), config)
+
+
+def sales_row_validation(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                         quarantine_table: str | None = "dashboard.sales_quarantine") -> DataFrame:
+    """Sales lines failing an integrity rule, written with their reason to a quarantine table."""
+    from yoydash.operators import quality
+    from yoydash.sources.sinks import ensure_database, publish_table
+
+    bad = quality.sales_row_validation(_sources(spark, base_dir), config)
+    if quarantine_table:
+        ensure_database(spark, quarantine_table.split(".")[0])
+        bad = publish_table(bad, quarantine_table)
+    return bad.select("sale_line_id", "business_date", "reason")
+
+
+def calendar_coverage_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Report days the fiscal calendar cannot resolve and the prior-year lines each drops."""
+    from yoydash.operators import quality
+
+    return quality.calendar_coverage_check(_sources(spark, base_dir), config, pipeline.windows_for(config))
+
+
+def unrepaired_business_units(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.unrepaired_business_units(_sources(spark, base_dir), config, pipeline.windows_for(config))
+
+
+def brand_mapping_gaps(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    sources = _sources(spark, base_dir)
+    weekly = enrich.with_brand_key(pipeline.weekly_comparison(sources, config), config)
+    return quality.brand_mapping_gaps(weekly, sources.brand_mapping, config)
+
+
+def scope_drop_audit(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    sources = _sources(spark, base_dir)
+    return quality.scope_drop_audit(sources, config, pipeline.windows_for(config),
+                                    pipeline.calendar(sources, config))
+
+
+def sales_dedup_latest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """One current version per sale line."""
+    from yoydash.operators import quality
+
+    latest = quality.sales_dedup_latest(_sources(spark, base_dir).pos_sales)
+    return latest.select("sale_line_id", "site_number", "business_date", "product_key", "promotion_key",
+                         "single_units", "sales_usd", "loaded_at")
+
+
+def restatement_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.restatement_report(_sources(spark, base_dir).pos_sales)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.late_arrival_report(_sources(spark, base_dir).pos_sales)
+
+
+def product_key_conflicts(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return quality.product_key_conflicts(dimensions.dim_product(fact))
+
+
+def status_duplication_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.status_duplication_report(same_site_status(spark, base_dir, config))
+
+
+def site_attribute_changes(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.site_attribute_changes(weekly_comparison(spark, base_dir, config))
+
+
+def product_renames(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    return quality.product_renames(_sources(spark, base_dir).pos_sales)
+
+
+def refresh_reconciliation(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Money in against money out of the weekly comparison, per year."""
+    from yoydash.operators import quality
+
+    sources = _sources(spark, base_dir)
+    w = pipeline.windows_for(config)
+    scoped_cy = pipeline.scoped_sales(sources, config, w.cy_start, w.cy_end)
+    aligned = periods.align_prior_year(pipeline.scoped_sales(sources, config, w.py_start, w.py_end),
+                                       pipeline.calendar(sources, config))
+    return quality.refresh_reconciliation(scoped_cy, aligned, pipeline.weekly_comparison(sources, config))
+
+
+def bridge_consistency_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import quality
+
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return quality.bridge_consistency_check(fact, dimensions.site_week_bridge(fact))
+
+
+# ---- dashboard figures --------------------------------------------------------
+
+def same_site_sales_growth(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Comparable-site sales growth per week and category (status matched on category)."""
+    from yoydash.operators import reports
+    import dataclasses
+
+    cfg = dataclasses.replace(config, status_by_category=True)
+    return reports.same_site_sales_growth(sales_fact(spark, base_dir, cfg))
+
+
+def category_week_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    return reports.category_week_totals(weekly_comparison(spark, base_dir, config))
+
+
+def franchise_sales_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    sources = _sources(spark, base_dir)
+    weekly = pipeline.weekly_comparison(sources, config)
+    flagged = enrich.franchise_flag(weekly, pipeline.franchise(sources, config), config)
+    return reports.franchise_sales_yoy(flagged)
+
+
+def brand_group_mix(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    sources = _sources(spark, base_dir)
+    weekly = enrich.with_brand_key(pipeline.weekly_comparison(sources, config), config)
+    return reports.brand_group_mix(enrich.enrich_brand(weekly, sources.brand_mapping, config))
+
+
+def promotion_type_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    return reports.promotion_type_yoy(weekly_comparison(spark, base_dir, config))
+
+
+def wine_fixture_lift(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    sources = _sources(spark, base_dir)
+    fixtured = enrich.enrich_fixtures(pipeline.weekly_comparison(sources, config), sources.site_fixture, config)
+    return reports.wine_fixture_lift(fixtured)
+
+
+def top_products_by_category(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    return reports.top_products_by_category(weekly_comparison(spark, base_dir, config))
+
+
+def site_week_coverage(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    fact, _ = _fact_and_sources(spark, base_dir, config)
+    return reports.site_week_coverage(dimensions.site_week_bridge(fact), fact)
+
+
+def market_same_site_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+    import dataclasses
+
+    cfg = dataclasses.replace(config, status_by_category=True)
+    return reports.market_same_site_yoy(sales_fact(spark, base_dir, cfg))
+
+
+def returns_by_category_week(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    scoped, _ = _scoped_window(spark, base_dir, config, True)
+    return reports.returns_by_category_week(scoped)
+
+
+def site_status_counts(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    return reports.site_status_counts(dim_site(spark, base_dir, config))
+
+
+def approx_distinct_products(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    scoped, _ = _scoped_window(spark, base_dir, config, True)
+    return reports.approx_distinct_products(scoped)
+
+
+def approx_site_week_sales_quantiles(spark: SparkSession, base_dir: str,
+                                     config: ReportConfig = DEFAULT) -> DataFrame:
+    from yoydash.operators import reports
+
+    return reports.approx_site_week_sales_quantiles(weekly_comparison(spark, base_dir, config))
+
+
+def audit_sample_lines(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                       rate: float = 0.01, seed: int = 20261104) -> DataFrame:
+    from yoydash.operators import reports
+
+    scoped = scope_sales_current(spark, base_dir, config)
+    return reports.audit_sample_lines(scoped, rate, seed)
+
+
+def weekly_sales_forecast(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Next-quarter weekly sales per site and category with a drift label."""
+    from yoydash.operators import reports
+
+    weekly = weekly_comparison(spark, base_dir, config)
+    return reports.weekly_sales_forecast(weekly, config, pipeline.windows_for(config).end)
