@@ -502,3 +502,57 @@ def weekly_sales_forecast(spark: SparkSession, base_dir: str, config: ReportConf
 
     weekly = weekly_comparison(spark, base_dir, config)
     return reports.weekly_sales_forecast(weekly, config, pipeline.windows_for(config).end)
+
+
+# ---- curated sales, incremental and streaming jobs ----------------------------
+
+def sales_ingest_curated(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                         curated_table: str = "curated.pos_sales",
+                         quarantine_table: str = "curated.pos_sales_quarantine") -> DataFrame:
+    """Load the raw sales of ``base_dir`` into a curated, de-duplicated, day-partitioned table."""
+    from yoydash.plans import ingest
+
+    table = ingest.ingest_sales(spark, base_dir, _sources(spark, base_dir), config, curated_table,
+                                quarantine_table)
+    return table.select("sale_line_id", "site_number", "business_date", "product_key", "single_units",
+                        "sales_usd", "loaded_at")
+
+
+def streaming_weekly_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                            table: str = "streams.weekly_totals") -> DataFrame:
+    """Stream the sales files of ``base_dir`` into running totals per site, week and category."""
+    from yoydash.streaming import sales_streams as ss
+
+    stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
+    return ss.run_to_table(ss.weekly_totals(stream), table, ss.checkpoint_for(spark, "weekly_totals", base_dir))
+
+
+def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                          table: str = "streams.current_sales") -> DataFrame:
+    """Stream the sales files of ``base_dir`` into a table of current line versions."""
+    from yoydash.streaming import sales_streams as ss
+
+    stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
+    result = ss.run_to_table(ss.current_versions(stream), table,
+                             ss.checkpoint_for(spark, "current_sales", base_dir))
+    return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
+
+
+def replay_load_batches(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Per load day, how many same-site statuses the day's lines change."""
+    from yoydash.plans import history
+
+    return history.replay_load_batches(_sources(spark, base_dir), config)
+
+
+def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                    dates=None, table: str = "dashboard.dim_site_snapshots") -> DataFrame:
+    """Site dimension for each weekly report date from 2026-08-05 to 2026-11-04."""
+    import datetime as dt
+
+    from yoydash.plans import history
+
+    dates = dates or history.report_dates(dt.date(2026, 8, 5), dt.date(2026, 11, 4))
+    snaps = history.as_of_snapshots(_sources(spark, base_dir), config, dates, table)
+    return snaps.select("as_of", "site_number", "business_unit", "market", "unified_category", "same_site",
+                        "franchise_flag")

@@ -61,28 +61,34 @@ def full_calendar(sources: Sources) -> DataFrame:
                     F.col("fiscal_year_key").isNotNull().alias("_has_period")))
 
 
-def sales_row_validation(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Sales lines that break an integrity rule, with the first rule they break.
+def annotate_validation(sources: Sources, config: ReportConfig) -> DataFrame:
+    """Every sales line with ``reason``: the first integrity rule it breaks, or null.
 
     The calendar holds one row per day, so it is broadcast after a size check
     and the sales side streams through without a shuffle.
     """
     cal = bounded_broadcast(full_calendar(sources).select(
-        F.col("calendar_date").alias("_day"), "fiscal_week_end_date", "fiscal_year_key",
-        "fiscal_week_number"), config.broadcast_max_rows)
+        F.col("calendar_date").alias("_day"), F.col("fiscal_week_end_date").alias("_cal_week_end"),
+        F.col("fiscal_year_key").alias("_cal_year"), F.col("fiscal_week_number").alias("_cal_week")),
+        config.broadcast_max_rows)
     sales = sources.pos_sales
     joined = sales.join(cal, sales["business_date"] == cal["_day"], "left")
     missing = F.lit(False)
     for c in REQUIRED_SALE_FIELDS:
         missing = missing | F.col(c).isNull()
-    mismatch = (~F.col("week_end_date").eqNullSafe(F.col("fiscal_week_end_date"))
-                | ~F.col("fiscal_year").eqNullSafe(F.col("fiscal_year_key"))
-                | ~F.col("fiscal_week").eqNullSafe(F.col("fiscal_week_number")))
+    mismatch = (~F.col("week_end_date").eqNullSafe(F.col("_cal_week_end"))
+                | ~F.col("fiscal_year").eqNullSafe(F.col("_cal_year"))
+                | ~F.col("fiscal_week").eqNullSafe(F.col("_cal_week")))
     reason = (F.when(missing, "missing_field")
               .when(F.col("_day").isNull(), "no_calendar_day")
               .when(mismatch, "week_mismatch"))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .drop("_day", "fiscal_week_end_date", "fiscal_year_key", "fiscal_week_number"))
+    return (joined.withColumn("reason", reason)
+            .drop("_day", "_cal_week_end", "_cal_year", "_cal_week"))
+
+
+def sales_row_validation(sources: Sources, config: ReportConfig) -> DataFrame:
+    """Sales lines that break an integrity rule, with the first rule they break."""
+    return annotate_validation(sources, config).where(F.col("reason").isNotNull())
 
 
 def calendar_coverage_check(sources: Sources, config: ReportConfig, windows: ReportWindows) -> DataFrame:

@@ -16,6 +16,9 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
     and the schema option is honoured the same way.
     """
     spark = df.sparkSession
+    if partition_by:
+        # Group rows of a partition value into few files; AQE splits values too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,3 +57,21 @@ def materialize(df: DataFrame) -> DataFrame:
     a lost executor costs a re-read rather than a recomputation.
     """
     return df.checkpoint(eager=True)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    Columns are matched by name; the session's overwrite mode is switched to
+    dynamic for this insert and restored afterwards.
+    """
+    spark = df.sparkSession
+    cols = spark.table(table).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*cols).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(table)
