@@ -524,7 +524,7 @@ def streaming_weekly_totals(spark: SparkSession, base_dir: str, config: ReportCo
     from yoydash.streaming import sales_streams as ss
 
     stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
-    return ss.run_to_table(ss.weekly_totals(stream), table, ss.checkpoint_for(spark, "weekly_totals", base_dir))
+    return ss.run_to_table(ss.weekly_totals(stream), table, "weekly_totals", base_dir)
 
 
 def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
@@ -533,8 +533,7 @@ def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConf
     from yoydash.streaming import sales_streams as ss
 
     stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
-    result = ss.run_to_table(ss.current_versions(stream), table,
-                             ss.checkpoint_for(spark, "current_sales", base_dir))
+    result = ss.run_to_table(ss.current_versions(stream), table, "current_sales", base_dir)
     return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
 
 

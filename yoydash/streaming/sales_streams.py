@@ -10,7 +10,7 @@ twice.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +52,25 @@ def current_versions(sales: DataFrame) -> DataFrame:
             .select("sale_line_id", *[F.col(f"_best._row.{c}").alias(c) for c in payload]))
 
 
-def checkpoint_for(spark: SparkSession, job: str, source: str) -> str:
-    """A stable checkpoint folder per job and source under the cluster's checkpoint root."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{job}-{tag}"
+CHECKPOINT_PROPERTY = "stream.checkpoint"
+SOURCE_PROPERTY = "stream.source"
 
 
-def publish_each_batch(result: DataFrame, table: str, checkpoint: str, fmt: str = "parquet",
+def checkpoint_for(spark: SparkSession, job: str, table: str, source: str) -> str:
+    """The checkpoint of the stream that publishes ``table`` from ``source``.
+
+    A published table records its stream's checkpoint and source folder, so a
+    restart over the same folder resumes from that checkpoint. Otherwise a new
+    checkpoint under the cluster's checkpoint root starts from the first file.
+    """
+    if spark.catalog.tableExists(table):
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        if props.get(SOURCE_PROPERTY) == source and CHECKPOINT_PROPERTY in props:
+            return props[CHECKPOINT_PROPERTY]
+    return f"{checkpoint_root(spark)}/streams/{job}-{uuid.uuid4().hex}"
+
+
+def publish_each_batch(result: DataFrame, table: str, checkpoint: str, source: str, fmt: str = "parquet",
                        available_now: bool = True) -> StreamingQuery:
     """Run ``result`` in complete mode and overwrite ``table`` with it after each micro-batch."""
     spark = result.sparkSession
@@ -67,6 +79,9 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str, fmt: str
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(fmt).mode("overwrite").saveAsTable(table)
+        batch.sparkSession.sql(
+            f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}', "
+            f"'{SOURCE_PROPERTY}' = '{source}')")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(overwrite)
               .option("checkpointLocation", checkpoint))
@@ -74,10 +89,10 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str, fmt: str
     return writer.start()
 
 
-def run_to_table(result: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
-    """Process everything available, then return the published table."""
+def run_to_table(result: DataFrame, table: str, job: str, source: str, fmt: str = "parquet") -> DataFrame:
+    """Process everything available in ``source``, then return the published table."""
     spark = result.sparkSession
-    query = publish_each_batch(result, table, checkpoint, fmt)
+    query = publish_each_batch(result, table, checkpoint_for(spark, job, table, source), source, fmt)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
