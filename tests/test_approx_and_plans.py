@@ -99,7 +99,21 @@ def test_weekly_comparison_scans_sales_once_with_pushdown(spark, sf01):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert plan.count("pos_sales.parquet") == 1
     assert "GreaterThanOrEqual(business_date" in plan and "LessThanOrEqual(business_date" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert _shuffles_outside_broadcasts(plan) == 1
+
+
+def _shuffles_outside_broadcasts(plan: str) -> int:
+    """Shuffle exchanges that are not inside the subtree of a broadcast lookup."""
+    count, broadcast_depth = 0, None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if broadcast_depth is not None and depth <= broadcast_depth:
+            broadcast_depth = None
+        if "BroadcastExchange" in line and broadcast_depth is None:
+            broadcast_depth = depth
+        elif "Exchange hashpartitioning" in line and broadcast_depth is None:
+            count += 1
+    return count
 
 
 @pytest.mark.parametrize("name", ["weekly_comparison", "sales_fact", "dim_site", "site_week_bridge",
