@@ -137,6 +137,10 @@ def test_snapshot_rerun_replaces_one_date(spark, sf001):
     table = "dashboard.snapshot_test"
     both = jobs.as_of_snapshots(spark, sf001, dates=dates, table=table)
     n = both.count()
+    for d in dates:
+        single = jobs.dim_site(spark, sf001, ReportConfig(as_of=d))
+        snap = both.where(F.col("as_of") == F.lit(d)).drop("as_of")
+        assert same_rows(snap, single.select(*snap.columns))
     again = jobs.as_of_snapshots(spark, sf001, dates=dates[1:], table=table)
     assert spark.table(table).count() == n
     one = jobs.dim_site(spark, sf001, ReportConfig(as_of=dates[1]))

@@ -11,7 +11,7 @@ from yoydash.functions.columns import activity_status, contains_text, ratio, sha
 STATUS_KEYS = ("site_number", "week_end_date", "unified_category", "unified_sub_category")
 
 
-def tb_share(weekly: DataFrame, config: ReportConfig) -> DataFrame:
+def tb_share(weekly: DataFrame, config: ReportConfig, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per site, week, category and sub-category: measure totals and touch-button sales.
 
     Touch-button lines are those whose description contains the configured text;
@@ -20,7 +20,8 @@ def tb_share(weekly: DataFrame, config: ReportConfig) -> DataFrame:
     """
     tb = contains_text("item_desc", config.touch_button_text)
     zero = F.lit(0).cast("decimal(38,2)")
-    sums = (weekly.groupBy(*STATUS_KEYS)
+    keys = (*extra_keys, *STATUS_KEYS)
+    sums = (weekly.groupBy(*keys)
             .agg(F.sum("units_cy").alias("units_cy"),
                  F.sum("units_py").alias("units_py"),
                  F.sum("sales_cy").alias("sales_cy"),
@@ -28,7 +29,7 @@ def tb_share(weekly: DataFrame, config: ReportConfig) -> DataFrame:
                  F.sum(F.when(tb, F.col("sales_cy")).otherwise(zero)).alias("tb_sales_cy"),
                  F.sum(F.when(tb, F.col("sales_py")).otherwise(zero)).alias("tb_sales_py")))
     filled = sums.select(
-        *STATUS_KEYS,
+        *keys,
         F.coalesce("units_cy", F.lit(0.0)).alias("units_cy"),
         F.coalesce("units_py", F.lit(0.0)).alias("units_py"),
         *[F.coalesce(c, zero).cast("decimal(38,2)").alias(c)
@@ -47,14 +48,14 @@ def liquor_qualification(shares: DataFrame, config: ReportConfig) -> DataFrame:
                         share_qualifies(F.col("sales_py"), F.col("tb_sales_py"), config).cast("int")))
 
 
-def same_site_status(weekly: DataFrame, config: ReportConfig) -> DataFrame:
+def same_site_status(weekly: DataFrame, config: ReportConfig, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Whether each site traded comparably in both years, per week and sub-category.
 
     Share-rule categories (Liquor) qualify each year on the touch-button rule; a
     group where neither year qualifies is left out. Other categories compare
     unit totals, and zero in both years reads as ``PY Only``.
     """
-    flagged = liquor_qualification(tb_share(weekly, config), config)
+    flagged = liquor_qualification(tb_share(weekly, config, extra_keys), config)
     cy_ok = F.col("liquor_site_cy") == 1
     py_ok = F.col("liquor_site_py") == 1
     share_status = (F.when(cy_ok & py_ok, "Same Site")
@@ -62,11 +63,12 @@ def same_site_status(weekly: DataFrame, config: ReportConfig) -> DataFrame:
                     .when(py_ok, "PY Only"))
     status = (F.when(F.col("unified_category").isin(*config.share_rule_categories), share_status)
               .otherwise(activity_status(F.col("units_cy"), F.col("units_py"))))
-    return (flagged.select(*STATUS_KEYS, status.alias("same_site"))
+    return (flagged.select(*extra_keys, *STATUS_KEYS, status.alias("same_site"))
             .where(F.col("same_site").isNotNull()))
 
 
-def attach_status(weekly: DataFrame, status: DataFrame, by_category: bool = False) -> DataFrame:
+def attach_status(weekly: DataFrame, status: DataFrame, by_category: bool = False,
+                  extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Inner-join status onto weekly rows on week, site and sub-category.
 
     Without ``by_category`` the category is not compared, so a sub-category name
@@ -74,10 +76,7 @@ def attach_status(weekly: DataFrame, status: DataFrame, by_category: bool = Fals
     has always done. Rows with a null sub-category never match and drop out.
     Both sides can be large, so Spark picks the join and AQE splits skewed keys.
     """
-    keys = ["week_end_date", "site_number", "unified_sub_category"]
+    keys = [*extra_keys, "week_end_date", "site_number", "unified_sub_category"]
     if by_category:
         keys.append("unified_category")
-        right = status.select(*keys, "same_site")
-    else:
-        right = status.select(*keys, "same_site")
-    return weekly.join(right, keys, "inner")
+    return weekly.join(status.select(*keys, "same_site"), keys, "inner")

@@ -65,34 +65,35 @@ def weekly_prior(aligned_py_sales: DataFrame, units_col: str = "package_qty") ->
             .agg(F.sum(units_col).alias("units_py"), F.sum("sales_usd").alias("sales_py")))
 
 
-def compare_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows,
-                    config: ReportConfig) -> DataFrame:
-    """One row per grain with both years' units and sales.
-
-    ``scoped`` holds the repaired, in-scope lines of both windows. Current-year
-    lines keep their own fiscal week, prior-year lines take the week of the
-    aligned calendar day and are dropped when that day is missing.
-    """
+def _aligned(scoped: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Scoped lines with the fiscal week of the day 364 days later (null when that day is missing)."""
     cal = F.broadcast(calendar.select(
         F.col("same_day_ly").alias("_py_day"),
         F.col("week_end_date").alias("_py_week_end"),
         F.col("fiscal_year").alias("_py_year"),
         F.col("fiscal_week").alias("_py_week")))
+    return scoped.join(cal, scoped["business_date"] == cal["_py_day"], "left")
+
+
+def _periods(windows: ReportWindows, as_of=None) -> list[Column]:
+    """The current-year and prior-year memberships of a line, as nullable structs."""
     day = F.col("business_date")
-    joined = scoped.join(cal, day == cal["_py_day"], "left")
+    tag = [F.lit(as_of).alias("as_of")] if as_of is not None else []
     cy = F.when(windows.in_cy(day), F.struct(
-        F.lit(True).alias("is_cy"), F.col("week_end_date"), F.col("fiscal_year"), F.col("fiscal_week")))
+        *tag, F.lit(True).alias("is_cy"), F.col("week_end_date"), F.col("fiscal_year"), F.col("fiscal_week")))
     py = F.when(windows.in_py(day) & F.col("_py_day").isNotNull(), F.struct(
-        F.lit(False).alias("is_cy"), F.col("_py_week_end").alias("week_end_date"),
+        *tag, F.lit(False).alias("is_cy"), F.col("_py_week_end").alias("week_end_date"),
         F.col("_py_year").alias("fiscal_year"), F.col("_py_week").alias("fiscal_week")))
-    periods = joined.withColumn("_period", F.explode(F.array_compact(F.array(cy, py))))
+    return [cy, py]
 
+
+def _sum_years(periods: DataFrame, keys: list[Column], config: ReportConfig) -> DataFrame:
     is_cy = F.col("_period.is_cy")
     zero_units = F.lit(0.0)
     zero_money = F.lit(0).cast("decimal(18,2)")
     sales = F.col("sales_usd").cast("decimal(18,2)")
     return (periods
-            .groupBy(*grain_columns("_period"))
+            .groupBy(*keys)
             .agg(F.sum(F.when(is_cy, F.col("single_units")).otherwise(zero_units)).alias("units_cy"),
                  F.sum(F.when(~is_cy, F.col(config.py_units_col).cast("double"))
                        .otherwise(zero_units)).alias("units_py"),
@@ -100,3 +101,30 @@ def compare_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindo
                  F.sum(F.when(~is_cy, sales).otherwise(zero_money)).alias("sales_py"))
             .withColumn("sales_cy", F.col("sales_cy").cast("decimal(38,2)"))
             .withColumn("sales_py", F.col("sales_py").cast("decimal(38,2)")))
+
+
+def compare_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows,
+                    config: ReportConfig) -> DataFrame:
+    """One row per grain with both years' units and sales.
+
+    ``scoped`` holds the repaired, in-scope lines of both windows. Current-year
+    lines keep their own fiscal week, prior-year lines take the week of the
+    aligned calendar day and are dropped when that day is missing.
+    """
+    joined = _aligned(scoped, calendar)
+    periods = joined.withColumn("_period", F.explode(F.array_compact(F.array(*_periods(windows)))))
+    return _sum_years(periods, grain_columns("_period"), config)
+
+
+def compare_report_dates(scoped: DataFrame, calendar: DataFrame, dated: list[tuple], config: ReportConfig
+                         ) -> DataFrame:
+    """The weekly comparison of several report dates at once, keyed by ``as_of``.
+
+    ``dated`` lists ``(as_of, windows)``; ``scoped`` and ``calendar`` must cover
+    the union of the windows. Each line expands into every (report date, year)
+    it counts in, so one scan and one aggregate serve all report dates.
+    """
+    joined = _aligned(scoped, calendar)
+    memberships = [m for as_of, windows in dated for m in _periods(windows, as_of)]
+    periods = joined.withColumn("_period", F.explode(F.array_compact(F.array(*memberships))))
+    return _sum_years(periods, [F.col("_period.as_of").alias("as_of"), *grain_columns("_period")], config)

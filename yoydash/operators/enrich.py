@@ -12,6 +12,17 @@ from yoydash.functions.joins import bounded_broadcast
 FIXTURE_FLAGS = ("wine_fixture", "pb_rack", "breezer_cooler", "standing_cooler")
 
 
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace nulls in the named columns with their default values; other columns are untouched."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def conform_columns(df: DataFrame, renames: dict[str, str], columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rename source columns to reporting names and keep ``columns`` (all, if not given), in order."""
+    out = df.withColumnsRenamed(renames)
+    return out.select(*columns) if columns else out
+
+
 def with_brand_key(df: DataFrame, config: ReportConfig) -> DataFrame:
     """Add ``brand_desc``: the manufacturer for Beer, else the (already trimmed) brand."""
     return df.withColumn("brand_desc", brand_key(config))
@@ -24,11 +35,11 @@ def enrich_brand(df: DataFrame, brand_mapping: DataFrame, config: ReportConfig)
     sales; ``validate_lookups`` reports them.
     """
     mapping = bounded_broadcast(
-        brand_mapping.select(F.col("brand_desc"), F.col("country"),
-                             F.col("category").alias("unified_category"), F.col("brand_group")),
+        conform_columns(brand_mapping, {"category": "unified_category"},
+                        ("brand_desc", "country", "unified_category", "brand_group")),
         config.broadcast_max_rows)
-    return (df.join(mapping, ["brand_desc", "country", "unified_category"], "left")
-            .withColumn("brand_group", F.coalesce(F.col("brand_group"), F.lit(config.brand_group_default))))
+    joined = df.join(mapping, ["brand_desc", "country", "unified_category"], "left")
+    return fill_defaults(joined, {"brand_group": config.brand_group_default})
 
 
 def enrich_fixtures(df: DataFrame, site_fixture: DataFrame, config: ReportConfig) -> DataFrame:
@@ -36,10 +47,9 @@ def enrich_fixtures(df: DataFrame, site_fixture: DataFrame, config: ReportConfig
     fixtures = bounded_broadcast(
         site_fixture.select("site_number", *FIXTURE_FLAGS, "fixture_group"), config.broadcast_max_rows)
     joined = df.join(fixtures, ["site_number"], "left")
-    for flag in FIXTURE_FLAGS:
-        joined = joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(config.fixture_flag_default)))
-    return joined.withColumn("fixture_group",
-                             F.coalesce(F.col("fixture_group"), F.lit(config.fixture_group_default)))
+    defaults = {flag: config.fixture_flag_default for flag in FIXTURE_FLAGS}
+    defaults["fixture_group"] = config.fixture_group_default
+    return fill_defaults(joined, defaults)
 
 
 def franchise_site_ids(franchise: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import activity_status, contains_text, share_qualifies
-from yoydash.operators import classify, dimensions
+from yoydash.operators import classify, compare, dimensions, periods
 from yoydash.plans import pipeline
 from yoydash.sources.sinks import ensure_database, overwrite_partitions
 from yoydash.sources.tables import Sources
@@ -88,22 +89,29 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
                     fmt: str = "parquet") -> DataFrame:
     """Site dimension for each past report date, one table partition per date.
 
-    Each date's partition is overwritten on its own (dynamic partition
-    overwrite), so re-running one date leaves the others untouched.
+    All report dates share one scan of the sales: every line expands into the
+    (report date, year) pairs it counts in, and the comparison, status, fact and
+    site dimension carry ``as_of`` as an extra key. Only the partitions of the
+    given dates are replaced, so re-running one date leaves the others as they
+    were.
     """
     spark = sources.pos_sales.sparkSession
     if "." in table:
         ensure_database(spark, table.split(".")[0].strip("`"))
-    exists = spark.catalog.tableExists(table)
-    for as_of in dates:
-        cfg = config.with_as_of(as_of)
-        fact = pipeline.build_fact(sources, cfg)
-        snap = (dimensions.dim_site(fact, pipeline.franchise(sources, cfg), cfg)
-                .withColumn("as_of", F.lit(as_of)))
-        if not exists:
-            snap.write.format(fmt).mode("overwrite").partitionBy("as_of").saveAsTable(table)
-            exists = True
-        else:
-            overwrite_partitions(snap, table)
+    dated = [(d, pipeline.windows_for(config.with_as_of(d))) for d in sorted(set(dates))]
+    first = min(w.py_start for _, w in dated)
+    last = max(w.end for _, w in dated)
+    span = dataclasses.replace(dated[-1][1], py_start=first, end=last)
+    scoped = pipeline.scoped_sales(sources, config, first, last)
+    calendar = periods.fiscal_calendar(sources.calendar_date, sources.fiscal_week, sources.fiscal_period,
+                                       span, config.window_days)
+    weekly = compare.compare_report_dates(scoped, calendar, dated, config)
+    keys = ("as_of",)
+    fact = pipeline.build_fact(sources, config, weekly=weekly, extra_keys=keys)
+    snaps = dimensions.dim_site(fact, pipeline.franchise(sources, config), config, extra_keys=keys)
+    if spark.catalog.tableExists(table):
+        overwrite_partitions(snaps, table)
+    else:
+        snaps.write.format(fmt).mode("overwrite").partitionBy("as_of").saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col("as_of").isin(*dates))

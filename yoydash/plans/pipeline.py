@@ -60,24 +60,26 @@ def check_lookups(sources: Sources, config: ReportConfig) -> None:
         raise ValueError(f"lookup keys match more than one row: {listed}")
 
 
-def build_fact(sources: Sources, config: ReportConfig, weekly: DataFrame | None = None) -> DataFrame:
+def build_fact(sources: Sources, config: ReportConfig, weekly: DataFrame | None = None,
+               extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """The enriched weekly fact every dashboard table derives from.
 
     Weekly rows get a brand key and brand group, store fixtures and the
     same-site status of their site, week and sub-category, then the composite
-    keys the dashboard relates tables on.
+    keys the dashboard relates tables on. ``extra_keys`` (such as ``as_of``)
+    are carried through status and matched when attaching it.
     """
     if config.validate_lookups:
         check_lookups(sources, config)
     weekly = weekly if weekly is not None else weekly_comparison(sources, config)
-    status = classify.same_site_status(weekly, config)
+    status = classify.same_site_status(weekly, config, extra_keys)
     branded = enrich.enrich_brand(enrich.with_brand_key(weekly, config), sources.brand_mapping, config)
     fixtured = enrich.enrich_fixtures(branded, sources.site_fixture, config)
-    with_status = classify.attach_status(fixtured, status, config.status_by_category)
+    with_status = classify.attach_status(fixtured, status, config.status_by_category, extra_keys)
     return (with_status
             .withColumn("fiscal_year_week", fiscal_year_week())
             .withColumn("site_week_key", site_week_key())
-            .select(*FACT_COLUMNS))
+            .select(*extra_keys, *FACT_COLUMNS))
 
 
 def dashboard_tables(fact: DataFrame, sources: Sources, config: ReportConfig) -> dict[str, DataFrame]:

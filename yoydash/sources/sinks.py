@@ -54,8 +54,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to shared storage and continue from the copy.
 
     Later actions read the written files instead of re-running the lineage, and
-    a lost executor costs a re-read rather than a recomputation.
+    a lost executor costs a re-read rather than a recomputation. The files go
+    under the checkpoint root the session names.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
