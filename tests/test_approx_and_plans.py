@@ -76,15 +76,25 @@ def test_corrected_readings(spark, sf01, name):
     assert_same(getattr(jobs, name)(spark, sf01), duck(sf01), statement)
 
 
-def test_forecast_scales_last_year_by_trend(spark, sf01):
-    f = jobs.weekly_sales_forecast(spark, sf01)
-    rows = f.collect()
+def test_forecast_is_level_times_season(spark, sf01):
+    rows = jobs.weekly_sales_forecast(spark, sf01).collect()
     assert rows
     for r in rows:
-        scale = 1.0 if r.trend is None else r.trend
-        assert r.forecast_sales == pytest.approx(float(r.base_sales) * scale)
-    weeks = {r.forecast_week_end_date for r in rows}
-    assert min(weeks) > ReportConfig().as_of - __import__("datetime").timedelta(days=7)
+        assert r.forecast_sales == pytest.approx(r.level * r.seasonal)
+        assert 0.5 <= r.seasonal <= 2.0
+    per_site = {}
+    for r in rows:
+        per_site.setdefault((r.site_number, r.unified_category), set()).add(r.forecast_week_end_date)
+    assert {len(v) for v in per_site.values()} == {13}
+
+
+def test_forecast_holds_up_on_held_out_weeks(spark, sf01):
+    scores = jobs.forecast_backtest(spark, sf01).collect()
+    assert scores
+    total_err = sum(r.wape * r.actual_sales for r in scores)
+    naive_err = sum(r.naive_wape * r.actual_sales for r in scores)
+    # Measured on weeks the forecast never saw: no worse than repeating the recent average.
+    assert total_err <= naive_err * 1.05
 
 
 def _plan(df):

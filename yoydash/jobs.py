@@ -555,3 +555,22 @@ def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = D
     snaps = history.as_of_snapshots(_sources(spark, base_dir), config, dates, table)
     return snaps.select("as_of", "site_number", "business_unit", "market", "unified_category", "same_site",
                         "franchise_flag")
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                      horizon_weeks: int = 13) -> DataFrame:
+    """Accuracy of the weekly forecast on the last ``horizon_weeks`` weeks, held out from its input."""
+    import datetime as dt
+
+    from yoydash.operators import reports
+
+    past = config.with_as_of(config.as_of - dt.timedelta(days=7 * horizon_weeks))
+    sources = _sources(spark, base_dir)
+    # The earlier report sees only lines loaded by its own report date.
+    seen = sources.replace(pos_sales=sources.pos_sales.where(
+        F.to_date("loaded_at") <= F.lit(past.as_of)))
+    past_weekly = pipeline.weekly_comparison(seen, past)
+    past_end = pipeline.windows_for(past).end
+    forecast = reports.weekly_sales_forecast(past_weekly, past, past_end, horizon_weeks)
+    actual = pipeline.weekly_comparison(sources, config)
+    return reports.forecast_backtest(forecast, actual, past_weekly, past_end, horizon_weeks)

@@ -165,35 +165,87 @@ def audit_sample_lines(scoped_cy: DataFrame, rate: float = 0.01, seed: int = 202
 
 
 def weekly_sales_forecast(weekly: DataFrame, config: ReportConfig, end: dt.date,
-                          horizon_weeks: int = 13, trend_weeks: int = 13) -> DataFrame:
-    """Seasonal forecast of the next ``horizon_weeks`` weekly sales per site and category.
-
-    Each forecast week takes the same week a year earlier (364 days before) and
-    scales it by the site's recent year-over-year trend: current-year sales over
-    prior-year sales across the last ``trend_weeks`` weeks. A trend well below 1
-    marks a site drifting away from comparable status.
+                          horizon_weeks: int = 13, season_clip: tuple[float, float] = (0.5, 2.0)) -> DataFrame:
+    """Forecast the next ``horizon_weeks`` weekly sales per site and category.
+
+    The level is the site's average weekly sales over the last ``horizon_weeks``
+    weeks. A seasonal factor moves it by how last year's next quarter compared
+    with last year's same quarter, pooled over all sites of the category
+    (clipped to ``season_clip``; 1 without history). The pooled table holds one
+    row per category, so it is broadcast.
+    ``trend`` is the recent current-year over prior-year ratio, and ``drift``
+    labels sites whose sales are falling away from last year, which puts their
+    comparable status at risk.
     """
     days = config.window_days
-    history = (weekly.groupBy("site_number", "unified_category", "week_end_date")
-               .agg(F.coalesce(F.sum("sales_cy"), ZERO_MONEY).alias("sales_cy"),
-                    F.coalesce(F.sum("sales_py"), ZERO_MONEY).alias("sales_py")))
-    recent_start = end - dt.timedelta(days=7 * (trend_weeks - 1))
-    trend = (history.where(F.col("week_end_date").between(F.lit(recent_start), F.lit(end)))
-             .groupBy("site_number", "unified_category")
-             .agg(F.sum("sales_cy").alias("_recent_cy"), F.sum("sales_py").alias("_recent_py"))
-             .withColumn("trend", ratio(F.col("_recent_cy"), F.col("_recent_py"))))
-    base_start = end + dt.timedelta(days=7) - dt.timedelta(days=days)
-    base_end = end + dt.timedelta(days=7 * horizon_weeks) - dt.timedelta(days=days)
-    base = (history.where(F.col("week_end_date").between(F.lit(base_start), F.lit(base_end)))
-            .select("site_number", "unified_category",
-                    F.date_add("week_end_date", days).alias("forecast_week_end_date"),
-                    F.col("sales_cy").alias("base_sales")))
+    per_week = (weekly.groupBy("site_number", "unified_category", "week_end_date")
+                .agg(F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double").alias("cy"),
+                     F.coalesce(F.sum("sales_py"), ZERO_MONEY).cast("double").alias("py")))
+    recent_start = end - dt.timedelta(days=7 * (horizon_weeks - 1))
+    next_ly_start = end + dt.timedelta(days=7) - dt.timedelta(days=days)
+    next_ly_end = end + dt.timedelta(days=7 * horizon_weeks) - dt.timedelta(days=days)
+    week = F.col("week_end_date")
+    recent = week.between(F.lit(recent_start), F.lit(end))
+    next_ly = week.between(F.lit(next_ly_start), F.lit(next_ly_end))
+    profile = (per_week.groupBy("site_number", "unified_category")
+               .agg(F.sum(F.when(recent, F.col("cy")).otherwise(0.0)).alias("_recent_cy"),
+                    F.sum(F.when(recent, F.col("py")).otherwise(0.0)).alias("_recent_py"),
+                    F.sum(F.when(next_ly, F.col("cy")).otherwise(0.0)).alias("_next_ly")))
+    low, high = season_clip
+    # Seasonality is pooled over all sites of a category: one site's quarter is too noisy.
+    pooled = (profile.groupBy("unified_category")
+              .agg(F.sum("_next_ly").alias("_cat_next_ly"), F.sum("_recent_py").alias("_cat_recent_py")))
+    profile = profile.join(F.broadcast(pooled), "unified_category", "left")
+    seasonal = F.when((F.col("_cat_recent_py") > 0) & (F.col("_cat_next_ly") > 0),
+                      F.least(F.greatest(F.col("_cat_next_ly") / F.col("_cat_recent_py"), F.lit(low)),
+                              F.lit(high))).otherwise(F.lit(1.0))
+    trend = ratio(F.col("_recent_cy"), F.col("_recent_py"))
     drift = (F.when(F.col("trend").isNull(), "No History")
              .when(F.col("trend") < 0.9, "Declining")
              .when(F.col("trend") > 1.1, "Growing")
              .otherwise("Stable"))
-    return (base.join(trend.select("site_number", "unified_category", "trend"),
-                      ["site_number", "unified_category"], "left")
-            .withColumn("forecast_sales",
-                        F.col("base_sales").cast("double") * F.coalesce(F.col("trend"), F.lit(1.0)))
-            .withColumn("drift", drift))
+    horizon = F.sequence(F.lit(end + dt.timedelta(days=7)),
+                         F.lit(end + dt.timedelta(days=7 * horizon_weeks)), F.expr("INTERVAL 7 DAYS"))
+    return (profile
+            .withColumn("level", F.col("_recent_cy") / horizon_weeks)
+            .withColumn("seasonal", seasonal)
+            .withColumn("trend", trend)
+            .withColumn("drift", drift)
+            .withColumn("forecast_week_end_date", F.explode(horizon))
+            .withColumn("forecast_sales", F.col("level") * F.col("seasonal"))
+            .select("site_number", "unified_category", "forecast_week_end_date", "level", "seasonal", "trend",
+                    "forecast_sales", "drift"))
+
+
+def forecast_backtest(forecast: DataFrame, actual_weekly: DataFrame, recent_weekly: DataFrame,
+                      end: dt.date, horizon_weeks: int = 13) -> DataFrame:
+    """Held-out accuracy of a forecast made at an earlier report date.
+
+    ``forecast`` was made with weeks up to ``end`` only; ``actual_weekly`` is a
+    later weekly comparison whose current year covers the forecast weeks. Per
+    category, the weighted absolute percentage error (WAPE) of the forecast is
+    set beside that of a naive forecast repeating each site's average of the
+    last ``horizon_weeks`` weeks before ``end`` (taken from ``recent_weekly``).
+    """
+    keys = ["site_number", "unified_category"]
+    first = end + dt.timedelta(days=7)
+    last = end + dt.timedelta(days=7 * horizon_weeks)
+    actual = (actual_weekly.where(F.col("week_end_date").between(F.lit(first), F.lit(last)))
+              .groupBy(*keys, F.col("week_end_date").alias("forecast_week_end_date"))
+              .agg(F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double").alias("actual")))
+    naive = (recent_weekly.where(F.col("week_end_date").between(
+                 F.lit(end - dt.timedelta(days=7 * (horizon_weeks - 1))), F.lit(end)))
+             .groupBy(*keys).agg((F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double") / horizon_weeks)
+                                 .alias("naive")))
+    pairs = (actual.join(forecast.select(*keys, "forecast_week_end_date", "forecast_sales"),
+                         [*keys, "forecast_week_end_date"], "full_outer")
+             .join(naive, keys, "left")
+             .fillna(0.0, subset=["actual", "forecast_sales", "naive"]))
+    return (pairs.groupBy("unified_category")
+            .agg(F.count(F.lit(1)).alias("site_weeks"),
+                 F.sum("actual").alias("actual_sales"),
+                 F.sum(F.abs(F.col("forecast_sales") - F.col("actual"))).alias("_err"),
+                 F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("_naive_err"))
+            .withColumn("wape", ratio(F.col("_err"), F.col("actual_sales")))
+            .withColumn("naive_wape", ratio(F.col("_naive_err"), F.col("actual_sales")))
+            .drop("_err", "_naive_err"))
