@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from yoydash import jobs

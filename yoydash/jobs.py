@@ -8,13 +8,20 @@ pass another ``as_of``.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
-from yoydash.operators import classify, compare, dimensions, enrich, periods
-from yoydash.plans import pipeline
+from yoydash.functions.columns import brand_key as key_of_brand
+from yoydash.functions.columns import clean_brand, item_upc_desc
+from yoydash.operators import classify, compare, dimensions, enrich, periods, quality, reports
+from yoydash.plans import history, ingest, pipeline
+from yoydash.sources.sinks import ensure_database, publish_table
 from yoydash.sources.tables import read_sources
+from yoydash.streaming import sales_streams as ss
 
 DEFAULT = ReportConfig()
 
@@ -139,20 +146,16 @@ def align_prior_year(spark: SparkSession, base_dir: str, config: ReportConfig =
 
 def item_label(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Dashboard item label and cleaned brand of every sales line."""
-    from yoydash.functions.columns import clean_brand, item_upc_desc
-
     sales = _sources(spark, base_dir).pos_sales
     return sales.select("sale_line_id", item_upc_desc().alias("item_upc_desc"), clean_brand().alias("brand"))
 
 
 def brand_key(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Brand-group lookup key for each distinct category, manufacturer and brand."""
-    from yoydash.functions.columns import brand_key as key, clean_brand
-
     sales = _sources(spark, base_dir).pos_sales
     return (sales.select("unified_category", "manufacturer", "brand").distinct()
             .withColumn("_clean", clean_brand())
-            .withColumn("brand_desc", key(config, brand="_clean"))
+            .withColumn("brand_desc", key_of_brand(config, brand="_clean"))
             .drop("_clean"))
 
 
@@ -249,8 +252,6 @@ _VARIANT_COLUMNS = _GRAIN_SAMPLE + ("market", "business_unit", "units_cy", "unit
 def weekly_comparison_single_units(spark: SparkSession, base_dir: str,
                                    config: ReportConfig = DEFAULT) -> DataFrame:
     """Weekly comparison with prior-year units counted from units sold."""
-    import dataclasses
-
     cfg = dataclasses.replace(config, py_units_col="single_units")
     return weekly_comparison(spark, base_dir, cfg).select(*_VARIANT_COLUMNS)
 
@@ -258,8 +259,6 @@ def weekly_comparison_single_units(spark: SparkSession, base_dir: str,
 def weekly_comparison_whole_weeks(spark: SparkSession, base_dir: str,
                                   config: ReportConfig = DEFAULT) -> DataFrame:
     """Weekly comparison over two windows of 52 whole weeks without a shared day."""
-    import dataclasses
-
     cfg = dataclasses.replace(config, include_start=False)
     return weekly_comparison(spark, base_dir, cfg).select(*_VARIANT_COLUMNS)
 
@@ -267,8 +266,6 @@ def weekly_comparison_whole_weeks(spark: SparkSession, base_dir: str,
 def sales_fact_status_by_category(spark: SparkSession, base_dir: str,
                                   config: ReportConfig = DEFAULT) -> DataFrame:
     """Enriched fact whose status is matched on category too."""
-    import dataclasses
-
     cfg = dataclasses.replace(config, status_by_category=True)
     return sales_fact(spark, base_dir, cfg).select(
         "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
@@ -280,17 +277,12 @@ def sales_fact_status_by_category(spark: SparkSession, base_dir: str,
 
 def validate_lookups(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Lookup keys matching more than one row (franchise, brand mapping, site fixture)."""
-    from yoydash.operators import quality
-
     return quality.validate_lookups(_sources(spark, base_dir), config)
 
 
 def sales_row_validation(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                          quarantine_table: str | None = "dashboard.sales_quarantine") -> DataFrame:
     """Sales lines failing an integrity rule, written with their reason to a quarantine table."""
-    from yoydash.operators import quality
-    from yoydash.sources.sinks import ensure_database, publish_table
-
     bad = quality.sales_row_validation(_sources(spark, base_dir), config)
     if quarantine_table:
         ensure_database(spark, quarantine_table.split(".")[0])
@@ -300,28 +292,20 @@ def sales_row_validation(spark: SparkSession, base_dir: str, config: ReportConfi
 
 def calendar_coverage_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Report days the fiscal calendar cannot resolve and the prior-year lines each drops."""
-    from yoydash.operators import quality
-
     return quality.calendar_coverage_check(_sources(spark, base_dir), config, pipeline.windows_for(config))
 
 
 def unrepaired_business_units(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.unrepaired_business_units(_sources(spark, base_dir), config, pipeline.windows_for(config))
 
 
 def brand_mapping_gaps(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     sources = _sources(spark, base_dir)
     weekly = enrich.with_brand_key(pipeline.weekly_comparison(sources, config), config)
     return quality.brand_mapping_gaps(weekly, sources.brand_mapping, config)
 
 
 def scope_drop_audit(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     sources = _sources(spark, base_dir)
     return quality.scope_drop_audit(sources, config, pipeline.windows_for(config),
                                     pipeline.calendar(sources, config))
@@ -329,54 +313,38 @@ def scope_drop_audit(spark: SparkSession, base_dir: str, config: ReportConfig =
 
 def sales_dedup_latest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """One current version per sale line."""
-    from yoydash.operators import quality
-
     latest = quality.sales_dedup_latest(_sources(spark, base_dir).pos_sales)
     return latest.select("sale_line_id", "site_number", "business_date", "product_key", "promotion_key",
                          "single_units", "sales_usd", "loaded_at")
 
 
 def restatement_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.restatement_report(_sources(spark, base_dir).pos_sales)
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.late_arrival_report(_sources(spark, base_dir).pos_sales)
 
 
 def product_key_conflicts(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     fact, _ = _fact_and_sources(spark, base_dir, config)
     return quality.product_key_conflicts(dimensions.dim_product(fact))
 
 
 def status_duplication_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.status_duplication_report(same_site_status(spark, base_dir, config))
 
 
 def site_attribute_changes(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.site_attribute_changes(weekly_comparison(spark, base_dir, config))
 
 
 def product_renames(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     return quality.product_renames(_sources(spark, base_dir).pos_sales)
 
 
 def refresh_reconciliation(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Money in against money out of the weekly comparison, per year."""
-    from yoydash.operators import quality
-
     sources = _sources(spark, base_dir)
     w = pipeline.windows_for(config)
     scoped_cy = pipeline.scoped_sales(sources, config, w.cy_start, w.cy_end)
@@ -386,8 +354,6 @@ def refresh_reconciliation(spark: SparkSession, base_dir: str, config: ReportCon
 
 
 def bridge_consistency_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import quality
-
     fact, _ = _fact_and_sources(spark, base_dir, config)
     return quality.bridge_consistency_check(fact, dimensions.site_week_bridge(fact))
 
@@ -396,22 +362,15 @@ def bridge_consistency_check(spark: SparkSession, base_dir: str, config: ReportC
 
 def same_site_sales_growth(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Comparable-site sales growth per week and category (status matched on category)."""
-    from yoydash.operators import reports
-    import dataclasses
-
     cfg = dataclasses.replace(config, status_by_category=True)
     return reports.same_site_sales_growth(sales_fact(spark, base_dir, cfg))
 
 
 def category_week_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     return reports.category_week_totals(weekly_comparison(spark, base_dir, config))
 
 
 def franchise_sales_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     sources = _sources(spark, base_dir)
     weekly = pipeline.weekly_comparison(sources, config)
     flagged = enrich.franchise_flag(weekly, pipeline.franchise(sources, config), config)
@@ -419,87 +378,62 @@ def franchise_sales_yoy(spark: SparkSession, base_dir: str, config: ReportConfig
 
 
 def brand_group_mix(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     sources = _sources(spark, base_dir)
     weekly = enrich.with_brand_key(pipeline.weekly_comparison(sources, config), config)
     return reports.brand_group_mix(enrich.enrich_brand(weekly, sources.brand_mapping, config))
 
 
 def promotion_type_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     return reports.promotion_type_yoy(weekly_comparison(spark, base_dir, config))
 
 
 def wine_fixture_lift(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     sources = _sources(spark, base_dir)
     fixtured = enrich.enrich_fixtures(pipeline.weekly_comparison(sources, config), sources.site_fixture, config)
     return reports.wine_fixture_lift(fixtured)
 
 
 def top_products_by_category(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     return reports.top_products_by_category(weekly_comparison(spark, base_dir, config))
 
 
 def site_week_coverage(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     fact, _ = _fact_and_sources(spark, base_dir, config)
     return reports.site_week_coverage(dimensions.site_week_bridge(fact), fact)
 
 
 def market_same_site_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-    import dataclasses
-
     cfg = dataclasses.replace(config, status_by_category=True)
     return reports.market_same_site_yoy(sales_fact(spark, base_dir, cfg))
 
 
 def returns_by_category_week(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     scoped, _ = _scoped_window(spark, base_dir, config, True)
     return reports.returns_by_category_week(scoped)
 
 
 def site_status_counts(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     return reports.site_status_counts(dim_site(spark, base_dir, config))
 
 
 def approx_distinct_products(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     scoped, _ = _scoped_window(spark, base_dir, config, True)
     return reports.approx_distinct_products(scoped)
 
 
 def approx_site_week_sales_quantiles(spark: SparkSession, base_dir: str,
                                      config: ReportConfig = DEFAULT) -> DataFrame:
-    from yoydash.operators import reports
-
     return reports.approx_site_week_sales_quantiles(weekly_comparison(spark, base_dir, config))
 
 
 def audit_sample_lines(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                        rate: float = 0.01, seed: int = 20261104) -> DataFrame:
-    from yoydash.operators import reports
-
     scoped = scope_sales_current(spark, base_dir, config)
     return reports.audit_sample_lines(scoped, rate, seed)
 
 
 def weekly_sales_forecast(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Next-quarter weekly sales per site and category with a drift label."""
-    from yoydash.operators import reports
-
     weekly = weekly_comparison(spark, base_dir, config)
     return reports.weekly_sales_forecast(weekly, config, pipeline.windows_for(config).end)
 
@@ -510,8 +444,6 @@ def sales_ingest_curated(spark: SparkSession, base_dir: str, config: ReportConfi
                          curated_table: str = "curated.pos_sales",
                          quarantine_table: str = "curated.pos_sales_quarantine") -> DataFrame:
     """Load the raw sales of ``base_dir`` into a curated, de-duplicated, day-partitioned table."""
-    from yoydash.plans import ingest
-
     table = ingest.ingest_sales(spark, base_dir, _sources(spark, base_dir), config, curated_table,
                                 quarantine_table)
     return table.select("sale_line_id", "site_number", "business_date", "product_key", "single_units",
@@ -521,8 +453,6 @@ def sales_ingest_curated(spark: SparkSession, base_dir: str, config: ReportConfi
 def streaming_weekly_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                             table: str = "streams.weekly_totals") -> DataFrame:
     """Stream the sales files of ``base_dir`` into running totals per site, week and category."""
-    from yoydash.streaming import sales_streams as ss
-
     stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
     return ss.run_to_table(ss.weekly_totals(stream), table, "weekly_totals", base_dir)
 
@@ -530,8 +460,6 @@ def streaming_weekly_totals(spark: SparkSession, base_dir: str, config: ReportCo
 def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                           table: str = "streams.current_sales") -> DataFrame:
     """Stream the sales files of ``base_dir`` into a table of current line versions."""
-    from yoydash.streaming import sales_streams as ss
-
     stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
     result = ss.run_to_table(ss.current_versions(stream), table, "current_sales", base_dir)
     return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
@@ -539,17 +467,13 @@ def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConf
 
 def replay_load_batches(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Per load day, how many same-site statuses the day's lines change."""
-    from yoydash.plans import history
-
     return history.replay_load_batches(_sources(spark, base_dir), config)
 
 
 def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                     dates=None, table: str = "dashboard.dim_site_snapshots") -> DataFrame:
     """Site dimension for each weekly report date from 2026-08-05 to 2026-11-04."""
-    import datetime as dt
 
-    from yoydash.plans import history
 
     dates = dates or history.report_dates(dt.date(2026, 8, 5), dt.date(2026, 11, 4))
     snaps = history.as_of_snapshots(_sources(spark, base_dir), config, dates, table)
@@ -560,9 +484,7 @@ def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = D
 def forecast_backtest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                       horizon_weeks: int = 13) -> DataFrame:
     """Accuracy of the weekly forecast on the last ``horizon_weeks`` weeks, held out from its input."""
-    import datetime as dt
 
-    from yoydash.operators import reports
 
     past = config.with_as_of(config.as_of - dt.timedelta(days=7 * horizon_weeks))
     sources = _sources(spark, base_dir)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import growth, ratio
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _money_sum(col: str, precision: int = 38):
@@ -179,8 +180,8 @@ def weekly_sales_forecast(weekly: DataFrame, config: ReportConfig, end: dt.date,
     """
     days = config.window_days
     per_week = (weekly.groupBy("site_number", "unified_category", "week_end_date")
-                .agg(F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double").alias("cy"),
-                     F.coalesce(F.sum("sales_py"), ZERO_MONEY).cast("double").alias("py")))
+                .agg(F.coalesce(F.sum("sales_cy"), _zero_money()).cast("double").alias("cy"),
+                     F.coalesce(F.sum("sales_py"), _zero_money()).cast("double").alias("py")))
     recent_start = end - dt.timedelta(days=7 * (horizon_weeks - 1))
     next_ly_start = end + dt.timedelta(days=7) - dt.timedelta(days=days)
     next_ly_end = end + dt.timedelta(days=7 * horizon_weeks) - dt.timedelta(days=days)
@@ -232,10 +233,10 @@ def forecast_backtest(forecast: DataFrame, actual_weekly: DataFrame, recent_week
     last = end + dt.timedelta(days=7 * horizon_weeks)
     actual = (actual_weekly.where(F.col("week_end_date").between(F.lit(first), F.lit(last)))
               .groupBy(*keys, F.col("week_end_date").alias("forecast_week_end_date"))
-              .agg(F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double").alias("actual")))
+              .agg(F.coalesce(F.sum("sales_cy"), _zero_money()).cast("double").alias("actual")))
     naive = (recent_weekly.where(F.col("week_end_date").between(
                  F.lit(end - dt.timedelta(days=7 * (horizon_weeks - 1))), F.lit(end)))
-             .groupBy(*keys).agg((F.coalesce(F.sum("sales_cy"), ZERO_MONEY).cast("double") / horizon_weeks)
+             .groupBy(*keys).agg((F.coalesce(F.sum("sales_cy"), _zero_money()).cast("double") / horizon_weeks)
                                  .alias("naive")))
     pairs = (actual.join(forecast.select(*keys, "forecast_week_end_date", "forecast_sales"),
                          [*keys, "forecast_week_end_date"], "full_outer")

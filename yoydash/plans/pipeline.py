@@ -5,7 +5,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import fiscal_year_week, site_week_key
