@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
@@ -80,3 +80,53 @@ def attach_status(weekly: DataFrame, status: DataFrame, by_category: bool = Fals
     if by_category:
         keys.append("unified_category")
     return weekly.join(status.select(*keys, "same_site"), keys, "inner")
+
+
+def status_by_window(weekly: DataFrame, config: ReportConfig, by_category: bool = False,
+                     extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Weekly rows with their same-site status, computed in place with window aggregates.
+
+    Gives the rows of ``attach_status(weekly, same_site_status(weekly))`` without
+    computing the weekly comparison twice or joining it back to an aggregate
+    of itself. Rows are shuffled once by site, week and sub-category; a window
+    per category inside that group computes the status, and each row takes the
+    statuses of every category of its group (or of its own category only with
+    ``by_category``), so a sub-category name shared by two categories still
+    yields one row per status. A group holds at most one status per category,
+    so the collected set is bounded by the category scope. Rows with a null
+    sub-category, site or week have no status and are dropped.
+    """
+    group = [*extra_keys, "site_number", "week_end_date", "unified_sub_category"]
+    per_category = Window.partitionBy(*group, "unified_category")
+    per_group = Window.partitionBy(*group)
+    tb = contains_text("item_desc", config.touch_button_text)
+    zero = F.lit(0).cast("decimal(38,2)")
+
+    def total(col):
+        return F.coalesce(F.sum(col).over(per_category), F.lit(0))
+
+    sales_cy = F.coalesce(F.sum("sales_cy").over(per_category), zero)
+    sales_py = F.coalesce(F.sum("sales_py").over(per_category), zero)
+    tb_cy = F.coalesce(F.sum(F.when(tb, F.col("sales_cy")).otherwise(zero)).over(per_category), zero)
+    tb_py = F.coalesce(F.sum(F.when(tb, F.col("sales_py")).otherwise(zero)).over(per_category), zero)
+    cy_ok = share_qualifies(sales_cy, tb_cy, config)
+    py_ok = share_qualifies(sales_py, tb_py, config)
+    share_status = F.when(cy_ok & py_ok, "Same Site").when(cy_ok, "CY Only").when(py_ok, "PY Only")
+    status = (F.when(F.col("unified_category").isin(*config.share_rule_categories), share_status)
+              .otherwise(activity_status(total("units_cy"), total("units_py"))))
+    # One shuffle on the group keys serves both windows: the per-category window's
+    # keys include them, so no second exchange is planned.
+    keyed = (weekly.where(F.col("site_number").isNotNull() & F.col("week_end_date").isNotNull()
+                          & F.col("unified_sub_category").isNotNull())
+             .repartition(*group))
+    with_own = keyed.withColumn("_own_status", status)
+    if by_category:
+        return (with_own.where(F.col("_own_status").isNotNull())
+                .withColumnRenamed("_own_status", "same_site"))
+    statuses = F.collect_set(F.when(F.col("_own_status").isNotNull(),
+                                    F.struct(F.col("unified_category").alias("c"),
+                                             F.col("_own_status").alias("s")))).over(per_group)
+    return (with_own.withColumn("_statuses", statuses)
+            .withColumn("_status", F.explode("_statuses"))
+            .withColumn("same_site", F.col("_status.s"))
+            .drop("_own_status", "_statuses", "_status"))

@@ -71,11 +71,11 @@ def build_fact(sources: Sources, config: ReportConfig, weekly: DataFrame | None
     if config.validate_lookups:
         check_lookups(sources, config)
     weekly = weekly if weekly is not None else weekly_comparison(sources, config)
-    status = classify.same_site_status(weekly, config, extra_keys)
-    branded = enrich.enrich_brand(enrich.with_brand_key(weekly, config), sources.brand_mapping, config)
+    # Status comes from the weekly rows themselves, before lookups can multiply them.
+    with_status = classify.status_by_window(weekly, config, config.status_by_category, extra_keys)
+    branded = enrich.enrich_brand(enrich.with_brand_key(with_status, config), sources.brand_mapping, config)
     fixtured = enrich.enrich_fixtures(branded, sources.site_fixture, config)
-    with_status = classify.attach_status(fixtured, status, config.status_by_category, extra_keys)
-    return (with_status
+    return (fixtured
             .withColumn("fiscal_year_week", fiscal_year_week())
             .withColumn("site_week_key", site_week_key())
             .select(*extra_keys, *FACT_COLUMNS))
