@@ -216,8 +216,7 @@ def enrich_fixtures(spark: SparkSession, base_dir: str, config: ReportConfig = D
 def attach_status(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Weekly rows with the same-site status of their site, week and sub-category."""
     weekly = weekly_comparison(spark, base_dir, config)
-    status = classify.same_site_status(weekly, config)
-    return classify.attach_status(weekly, status, config.status_by_category).select(
+    return classify.status_by_window(weekly, config, config.status_by_category).select(
         "site_number", "week_end_date", "unified_category", "unified_sub_category", "product_key",
         "units_cy", "units_py", "same_site")
 
@@ -399,7 +398,7 @@ def top_products_by_category(spark: SparkSession, base_dir: str, config: ReportC
 
 def site_week_coverage(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     fact, _ = _fact_and_sources(spark, base_dir, config)
-    return reports.site_week_coverage(dimensions.site_week_bridge(fact), fact)
+    return reports.site_week_coverage(dimensions.site_profiles(fact))
 
 
 def market_same_site_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

@@ -264,14 +264,15 @@ def refresh_reconciliation(scoped_cy: DataFrame, aligned_py: DataFrame, weekly:
     """
     zero = F.lit(0).cast("decimal(38,2)")
 
-    def total(df: DataFrame, col: str):
-        return df.select(F.coalesce(F.sum(col).cast("decimal(38,2)"), zero)).scalar()
+    def total(col: str):
+        return F.coalesce(F.sum(col).cast("decimal(38,2)"), zero)
 
+    out = weekly.select(F.struct(total("sales_cy").alias("cy"), total("sales_py").alias("py"))).scalar()
     rows = F.array(
-        F.struct(F.lit("CY").alias("period"), total(scoped_cy, "sales_usd").alias("source_total"),
-                 total(weekly, "sales_cy").alias("output_total")),
-        F.struct(F.lit("PY").alias("period"), total(aligned_py, "sales_usd").alias("source_total"),
-                 total(weekly, "sales_py").alias("output_total")))
+        F.struct(F.lit("CY").alias("period"), scoped_cy.select(total("sales_usd")).scalar().alias("source_total"),
+                 out["cy"].alias("output_total")),
+        F.struct(F.lit("PY").alias("period"), aligned_py.select(total("sales_usd")).scalar().alias("source_total"),
+                 out["py"].alias("output_total")))
     spark = weekly.sparkSession
     return (spark.range(1).select(F.inline(rows))
             .withColumn("difference", (F.col("output_total") - F.col("source_total")).cast("decimal(38,2)")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import growth, ratio
+from yoydash.operators.dimensions import observed_values
 
 def _zero_money():
     return F.lit(0).cast("decimal(38,2)")
@@ -94,18 +95,22 @@ def top_products_by_category(weekly: DataFrame, k: int = 10) -> DataFrame:
             .select("unified_category", F.col("product_rank").cast("int"), "product_key", "sales_cy"))
 
 
-def site_week_coverage(bridge: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per site: weeks in its span, weeks with sales, and weeks the bridge filled in."""
-    span = (bridge.select("site_number", "week_end_date").distinct()
-            .groupBy("site_number")
-            .agg(F.min("week_end_date").alias("first_week"), F.max("week_end_date").alias("last_week"),
-                 F.count(F.lit(1)).alias("span_weeks")))
-    active = (fact.select("site_number", "week_end_date").distinct()
-              .groupBy("site_number").agg(F.count(F.lit(1)).alias("active_weeks")))
-    return (span.join(active, "site_number", "left")
-            .withColumn("active_weeks", F.coalesce("active_weeks", F.lit(0)).cast("long"))
-            .withColumn("gap_weeks", F.col("span_weeks") - F.col("active_weeks"))
-            .select("site_number", "first_week", "last_week", "span_weeks", "active_weeks", "gap_weeks"))
+def site_week_coverage(profiles: DataFrame) -> DataFrame:
+    """Per site: weeks in its bridge span, weeks with sales, and weeks the bridge filled in.
+
+    Reads the per-site profiles the bridge is built from: the span holds every
+    observed week between the site's first and last week, and the site's own
+    week set holds the weeks it has fact rows in.
+    """
+    weeks = observed_values(profiles, "_weeks")
+    first = F.array_position(weeks, F.col("site_min_date"))
+    last = F.array_position(weeks, F.col("site_max_date"))
+    return (profiles.where(F.col("site_min_date").isNotNull())
+            .select("site_number", F.col("site_min_date").alias("first_week"),
+                    F.col("site_max_date").alias("last_week"),
+                    (last - first + 1).cast("long").alias("span_weeks"),
+                    F.size("_weeks").cast("long").alias("active_weeks"))
+            .withColumn("gap_weeks", F.col("span_weeks") - F.col("active_weeks")))
 
 
 def market_same_site_yoy(fact: DataFrame) -> DataFrame:
