@@ -19,7 +19,7 @@ from yoydash.functions.columns import brand_key as key_of_brand
 from yoydash.functions.columns import clean_brand, item_upc_desc
 from yoydash.operators import classify, compare, dimensions, enrich, periods, quality, reports
 from yoydash.plans import history, ingest, pipeline
-from yoydash.sources.sinks import ensure_database, publish_table
+from yoydash.sources.sinks import ensure_database, materialize, publish_table
 from yoydash.sources.tables import read_sources
 from yoydash.streaming import sales_streams as ss
 
@@ -354,6 +354,8 @@ def refresh_reconciliation(spark: SparkSession, base_dir: str, config: ReportCon
 
 def bridge_consistency_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     fact, _ = _fact_and_sources(spark, base_dir, config)
+    # The check reads the fact twice; stage it once in shared storage.
+    fact = materialize(fact)
     return quality.bridge_consistency_check(fact, dimensions.site_week_bridge(fact))
 
 
