@@ -29,6 +29,24 @@ def test_distinct_products_estimate(spark, sf01):
             assert abs(r.products - r.exact) <= 0.05 * r.exact
 
 
+def test_market_breadth_from_merged_sketches(spark, sf01):
+    from yoydash.plans import pipeline
+    from yoydash.sources.tables import read_sources
+
+    config = ReportConfig()
+    w = pipeline.windows_for(config)
+    scoped = pipeline.scoped_sales(read_sources(spark, sf01), config, w.cy_start, w.cy_end)
+    keys = ["country", "state", "market", "week_end_date"]
+    exact = scoped.groupBy(*keys).agg(F.count_distinct("product_key").alias("exact"))
+    rows = jobs.market_range_breadth(spark, sf01).join(exact, keys, "full_outer").collect()
+    assert rows
+    for r in rows:
+        if r.exact < 20:
+            assert r.products == r.exact
+        else:
+            assert abs(r.products - r.exact) <= 0.05 * r.exact
+
+
 def test_sales_quantiles_rank_bounds(spark, sf01):
     got = {r.unified_category: r for r in jobs.approx_site_week_sales_quantiles(spark, sf01).collect()}
     weekly = jobs.weekly_comparison(spark, sf01)

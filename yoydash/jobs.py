@@ -497,3 +497,10 @@ def forecast_backtest(spark: SparkSession, base_dir: str, config: ReportConfig =
     forecast = reports.weekly_sales_forecast(past_weekly, past, past_end, horizon_weeks)
     actual = pipeline.weekly_comparison(sources, config)
     return reports.forecast_backtest(forecast, actual, past_weekly, past_end, horizon_weeks)
+
+
+def market_range_breadth(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Distinct products per market and week, merged from per-site-week sketches."""
+    w = pipeline.windows_for(config)
+    scoped = pipeline.scoped_sales(_sources(spark, base_dir), config, w.cy_start, w.cy_end)
+    return reports.market_range_breadth(reports.product_sketches(scoped))

@@ -255,3 +255,22 @@ def forecast_backtest(forecast: DataFrame, actual_weekly: DataFrame, recent_week
             .withColumn("wape", ratio(F.col("_err"), F.col("actual_sales")))
             .withColumn("naive_wape", ratio(F.col("_naive_err"), F.col("actual_sales")))
             .drop("_err", "_naive_err"))
+
+
+def product_sketches(scoped_cy: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One mergeable HLL sketch of product keys per site and week, with the site's market.
+
+    Stored once, the sketches answer distinct-product questions for any group
+    of sites and weeks by merging, without rereading sales lines.
+    """
+    return (scoped_cy.groupBy("site_number", "country", "state", "market", "week_end_date")
+            .agg(F.hll_sketch_agg("product_key", lg_config_k).alias("products_sketch"),
+                 F.count(F.lit(1)).alias("line_count")))
+
+
+def market_range_breadth(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct products per country, state, market and week, merged from site sketches."""
+    return (sketches.groupBy("country", "state", "market", "week_end_date")
+            .agg(F.count_distinct("site_number").alias("site_count"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("products_sketch")), F.lit(0))
+                 .cast("long").alias("products")))
