@@ -473,10 +473,8 @@ def replay_load_batches(spark: SparkSession, base_dir: str, config: ReportConfig
 
 def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                     dates=None, table: str = "dashboard.dim_site_snapshots") -> DataFrame:
-    """Site dimension for each weekly report date from 2026-08-05 to 2026-11-04."""
-
-
-    dates = dates or history.report_dates(dt.date(2026, 8, 5), dt.date(2026, 11, 4))
+    """Site dimension for the report date and each of the 13 weekly report dates before it."""
+    dates = dates or history.report_dates(config.as_of - dt.timedelta(days=7 * 13), config.as_of)
     snaps = history.as_of_snapshots(_sources(spark, base_dir), config, dates, table)
     return snaps.select("as_of", "site_number", "business_unit", "market", "unified_category", "same_site",
                         "franchise_flag")
@@ -485,8 +483,6 @@ def as_of_snapshots(spark: SparkSession, base_dir: str, config: ReportConfig = D
 def forecast_backtest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                       horizon_weeks: int = 13) -> DataFrame:
     """Accuracy of the weekly forecast on the last ``horizon_weeks`` weeks, held out from its input."""
-
-
     past = config.with_as_of(config.as_of - dt.timedelta(days=7 * horizon_weeks))
     sources = _sources(spark, base_dir)
     # The earlier report sees only lines loaded by its own report date.

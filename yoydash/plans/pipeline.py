@@ -18,6 +18,7 @@ FACT_COLUMNS = (compare.GRAIN + compare.MEASURES
                 + ("fixture_group", "same_site", "fiscal_year_week", "site_week_key"))
 
 DASHBOARD_TABLES = ("dim_product", "dim_site", "dim_date", "site_week", "dim_promotion")
+STAGED_PREFIX = "_staged_"
 
 
 def windows_for(config: ReportConfig) -> ReportWindows:
@@ -110,7 +111,7 @@ def stage_fact(fact: DataFrame, targets: RefreshTargets) -> DataFrame:
     """
     spark = fact.sparkSession
     ensure_database(spark, targets.database)
-    return publish_table(fact, qualified(targets.database, "_staged_" + targets.fact_table), targets.fmt)
+    return publish_table(fact, qualified(targets.database, STAGED_PREFIX + targets.fact_table), targets.fmt)
 
 
 def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = RefreshTargets()) -> DataFrame:
@@ -127,6 +128,8 @@ def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = Re
     for name, table in dashboard_tables(fact, sources, config).items():
         written = publish_table(table, qualified(targets.database, name), targets.fmt)
         counts.append((name, written.count()))
+    # The staged copy was written by this run and is no longer needed.
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(targets.database, STAGED_PREFIX + targets.fact_table)}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
