@@ -163,3 +163,20 @@ def test_published_fact_round_trips(spark, sf001):
     got = jobs.publish_sales_fact(spark, sf001)
     want = jobs.sales_fact(spark, sf001).select(*got.columns)
     assert same_rows(got, want)
+
+
+def test_jobs_continue_when_the_catalog_forgets_tables(spark, sf001):
+    first = {r.table_name: r.row_count for r in jobs.dashboard_refresh(spark, sf001).collect()}
+    dates = [dt.date(2026, 10, 28), dt.date(2026, 11, 4)]
+    table = "dashboard.snapshot_forget_test"
+    jobs.as_of_snapshots(spark, sf001, dates=dates, table=table)
+    n = spark.table(table).count()
+    # A catalog that does not persist between sessions loses these entries; the files stay.
+    for name in ["dashboard.dim_product", "dashboard.dim_site", "dashboard.dim_date", "dashboard.site_week",
+                 "dashboard.dim_promotion", table]:
+        assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+        spark.sql(f"DROP TABLE {name}")
+    again = {r.table_name: r.row_count for r in jobs.dashboard_refresh(spark, sf001).collect()}
+    assert again == first
+    jobs.as_of_snapshots(spark, sf001, dates=dates[1:], table=table)
+    assert spark.table(table).count() == n

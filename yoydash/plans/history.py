@@ -12,7 +12,8 @@ from yoydash.config import ReportConfig
 from yoydash.functions.columns import activity_status, contains_text, share_qualifies
 from yoydash.operators import classify, compare, dimensions, periods
 from yoydash.plans import pipeline
-from yoydash.sources.sinks import ensure_database, overwrite_partitions
+from yoydash.sources.sinks import (ensure_database, location_has_data, overwrite_partitions, publish_table,
+                                   register_table)
 from yoydash.sources.tables import Sources
 
 
@@ -109,9 +110,11 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
     keys = ("as_of",)
     fact = pipeline.build_fact(sources, config, weekly=weekly, extra_keys=keys)
     snaps = dimensions.dim_site(fact, pipeline.franchise(sources, config), config, extra_keys=keys)
+    if not spark.catalog.tableExists(table) and location_has_data(spark, table):
+        register_table(spark, table, fmt, ("as_of",))
     if spark.catalog.tableExists(table):
         overwrite_partitions(snaps, table)
     else:
-        snaps.write.format(fmt).mode("overwrite").partitionBy("as_of").saveAsTable(table)
+        publish_table(snaps, table, fmt, partition_by=("as_of",))
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col("as_of").isin(*dates))

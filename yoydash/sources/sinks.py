@@ -7,23 +7,63 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _split_name(name: str) -> tuple[str | None, str]:
+    parts = [p.strip("`") for p in name.split(".")]
+    return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a table of this name occupies in the session's warehouse."""
+    database, table = _split_name(name)
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{table}"
+
+
+def location_has_data(spark: SparkSession, name: str) -> bool:
+    """Whether the table's folder already holds files (from an earlier run)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and len(fs.listStatus(path)) > 0)
+
+
+def register_table(spark: SparkSession, name: str, fmt: str = "parquet",
+                   partition_by: tuple[str, ...] = ()) -> None:
+    """Make ``name`` a catalog table over the files at its location (a no-op if it is known).
+
+    A session whose catalog does not persist between runs finds the folders of
+    earlier runs here and continues from them.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    spark.catalog.createTable(name, path=table_location(spark, name), source=fmt)
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace a catalog table's data and schema with ``df`` and return the table.
+    """Replace a table's data and schema with ``df`` and return the table.
 
-    The table lives in the session's warehouse, which on a cluster is shared
-    storage. Overwrite also replaces the schema; with Delta, pass ``fmt='delta'``
-    and the schema option is honoured the same way.
+    The files go to the table's folder in the session's warehouse, which on a
+    cluster is shared storage, and the catalog entry is recreated over them,
+    so a rerun replaces earlier data and schema whether or not the catalog
+    remembers the table. ``df`` must not read from the table it replaces;
+    checkpoint it first.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        # A managed entry owns its folder; dropping it clears the data being replaced.
+        spark.sql(f"DROP TABLE {name}")
     if partition_by:
         # Group rows of a partition value into few files; AQE splits values too large for one task.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
+    writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
+    writer.save(table_location(spark, name))
+    # Recreate the entry so that it carries the new schema; the files stay.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    register_table(spark, name, fmt, partition_by)
     return spark.table(name)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yoydash.functions.ordering import preference_key
 from yoydash.operators.quality import LATEST_VERSION_ORDER
-from yoydash.sources.sinks import checkpoint_root, ensure_database
+from yoydash.sources.sinks import checkpoint_root, ensure_database, publish_table
 from yoydash.sources.tables import POS_SALES_SCHEMA
 
 
@@ -78,7 +78,7 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str, source: s
         ensure_database(spark, table.split(".")[0].strip("`"))
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").saveAsTable(table)
+        publish_table(batch, table, fmt)
         batch.sparkSession.sql(
             f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}', "
             f"'{SOURCE_PROPERTY}' = '{source}')")
