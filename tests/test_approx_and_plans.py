@@ -77,21 +77,9 @@ def test_audit_sample(spark, sf01):
     assert a.exceptAll(population).count() == 0
 
 
-def _variant_sql(name):
-    base = sql.load("weekly_comparison")
-    if name == "weekly_comparison_single_units":
-        return base.replace("sum(package_qty) AS units_py", "sum(single_units) AS units_py")
-    return (base.replace("CAST(dayofweek(as_of) AS INTEGER) - 364 AS cy_start",
-                         "CAST(dayofweek(as_of) AS INTEGER) - 363 AS cy_start")
-            .replace("CAST(dayofweek(as_of) AS INTEGER) - 728 AS py_start",
-                     "CAST(dayofweek(as_of) AS INTEGER) - 727 AS py_start"))
-
-
 @pytest.mark.parametrize("name", ["weekly_comparison_single_units", "weekly_comparison_whole_weeks"])
 def test_corrected_readings(spark, sf01, name):
-    statement = _variant_sql(name)
-    assert statement != sql.load("weekly_comparison")
-    assert_same(getattr(jobs, name)(spark, sf01), duck(sf01), statement)
+    assert_same(getattr(jobs, name)(spark, sf01), duck(sf01), sql.load(name))
 
 
 def test_forecast_is_level_times_season(spark, sf01):

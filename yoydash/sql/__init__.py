@@ -2,7 +2,8 @@
 
 Each ``NAME.sql`` holds the final part of one query. Its first line may name
 shared fragments (``-- uses: a, b``), whose common table expressions are put
-in front of it; fragments are the files whose names start with ``_``. The
+in front of it; fragments are the files whose names start with ``_`` (their
+leading comment lines are skipped). The
 SQL reads the source tables as views named after them and uses the default
 report date.
 """
@@ -16,6 +17,14 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def _body(fragment: str) -> str:
+    """A fragment without its leading comment lines."""
+    lines = fragment.splitlines()
+    while lines and lines[0].startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines)
+
+
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
@@ -28,7 +37,7 @@ def load(name: str) -> str:
     if not first.startswith("-- uses:"):
         return body
     fragments = [f.strip() for f in first[len("-- uses:"):].split(",") if f.strip()]
-    ctes = ",\n".join(_text(f"_{f}").strip().rstrip(",") for f in fragments)
+    ctes = ",\n".join(_body(_text(f"_{f}")).strip().rstrip(",") for f in fragments)
     rest = rest.lstrip()
     if rest.upper().startswith("WITH "):
         return f"WITH {ctes},\n{rest[5:]}"

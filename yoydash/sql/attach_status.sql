@@ -1,4 +1,4 @@
--- uses: base, weekly, status
+-- uses: windows, scope, weekly, status
 SELECT w.site_number, w.week_end_date, w.unified_category, w.unified_sub_category, w.product_key,
        w.units_cy, w.units_py, s.same_site
 FROM weekly w

@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 WITH groups AS (
   SELECT b.country, b.unified_category, coalesce(m.brand_group, 'Other') AS brand_group,
          coalesce(sum(b.sales_cy), 0) AS sales_cy, coalesce(sum(b.sales_py), 0) AS sales_py

@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 SELECT brand_desc, country, unified_category, sum(sales_cy) AS sales_cy, sum(sales_py) AS sales_py
 FROM branded b
 WHERE NOT EXISTS (SELECT 1 FROM brand_mapping m

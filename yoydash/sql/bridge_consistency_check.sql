@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 WITH spans AS (
   SELECT site_number, min(week_end_date) AS lo, max(week_end_date) AS hi FROM fact GROUP BY site_number
 ),

@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 WITH days AS (
   SELECT CAST(d AS DATE) AS missing_date
   FROM win, generate_series(CAST(win.py_start AS TIMESTAMP), CAST(win.end_date AS TIMESTAMP), INTERVAL 1 DAY) t(d)

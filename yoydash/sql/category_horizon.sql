@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 SELECT site_number, week_end_date, unified_category, unified_sub_category, product_key, units_cy,
        units_py, same_site
 FROM fact, params

@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 WITH totals AS (
   SELECT site_number, business_unit, region, market, latitude, longitude, state, country,
          wine_fixture, pb_rack, fixture_group, breezer_cooler, standing_cooler, unified_category,

@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 SELECT b.site_number, b.week_end_date, b.unified_category, b.product_key, b.country, b.brand_desc,
        coalesce(m.brand_group, 'Other') AS brand_group, b.sales_cy, b.sales_py
 FROM branded b

@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT w.site_number, w.week_end_date, w.product_key,
        coalesce(f.wine_fixture, 'No') AS wine_fixture, coalesce(f.pb_rack, 'No') AS pb_rack,
        coalesce(f.breezer_cooler, 'No') AS breezer_cooler,

@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 SELECT business_date, week_end_date, fiscal_year, fiscal_week,
        concat_ws('-', fiscal_year, fiscal_week) AS fiscal_year_week,
        same_day_ly, week_end_date - 364 AS same_week_end_ly

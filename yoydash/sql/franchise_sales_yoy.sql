@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT franchise_flag, unified_category, count(DISTINCT site_number) AS site_count,
        coalesce(sum(sales_cy), 0) AS sales_cy, coalesce(sum(sales_py), 0) AS sales_py,
        CASE WHEN coalesce(sum(sales_py), 0) <> 0

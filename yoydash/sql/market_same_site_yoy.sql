@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact_by_category
+-- uses: windows, scope, weekly, status, fact_by_category
 SELECT country, state, market, count(DISTINCT site_number) AS site_count,
        coalesce(sum(sales_cy), 0) AS sales_cy, coalesce(sum(sales_py), 0) AS sales_py,
        CASE WHEN coalesce(sum(sales_py), 0) <> 0

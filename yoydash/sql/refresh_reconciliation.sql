@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT period, source_total, output_total, CAST(output_total - source_total AS DECIMAL(38,2)) AS difference
 FROM (
   SELECT 'CY' AS period, (SELECT coalesce(sum(sales_usd), 0) FROM scoped_cy) AS source_total,

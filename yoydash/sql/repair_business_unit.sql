@@ -1,2 +1,2 @@
--- uses: base
+-- uses: windows, scope
 SELECT sale_line_id, site_number, region, business_unit_raw, bu_fixed AS business_unit FROM repaired

@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 SELECT week_end_date, unified_category, count(*) AS line_count,
        count(*) FILTER (WHERE single_units < 0) AS return_lines,
        coalesce(sum(sales_usd) FILTER (WHERE sales_usd < 0), 0) AS return_sales,

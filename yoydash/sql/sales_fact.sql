@@ -1,4 +1,4 @@
--- uses: base, weekly, status, fact
+-- uses: windows, scope, weekly, status, fact
 SELECT site_number, country, state, business_unit, region, market, latitude, longitude,
        week_end_date, fiscal_year, fiscal_week, unified_department, unified_category,
        unified_sub_category, department_desc, category_desc, sub_category_desc, product_key,

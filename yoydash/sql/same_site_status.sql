@@ -1,2 +1,2 @@
--- uses: base, weekly, status
+-- uses: windows, scope, weekly, status
 SELECT * FROM status

@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM pos_sales),
 rep AS (
   SELECT n.rid,

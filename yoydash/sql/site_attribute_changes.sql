@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT w.site_number, t.tuples, t.markets, min(w.week_end_date) AS first_week, max(w.week_end_date) AS last_week
 FROM weekly w
 JOIN (SELECT site_number, count(*) AS tuples, count(DISTINCT market) AS markets

@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT unified_category, CAST(product_rank AS INTEGER) AS product_rank, product_key, sales_cy FROM (
   SELECT unified_category, product_key, sales_cy,
          row_number() OVER (PARTITION BY unified_category ORDER BY sales_cy DESC, product_key ASC) AS product_rank

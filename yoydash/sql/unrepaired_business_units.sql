@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 SELECT site_number, business_unit_raw, count(*) AS dropped_rows, sum(sales_usd) AS dropped_sales
 FROM repaired, win
 WHERE unified_category IN ('Beer', 'Wine', 'Liquor', 'Cigarettes', 'Instant Lottery Sales',

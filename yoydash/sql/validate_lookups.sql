@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 SELECT 'franchise' AS lookup,
        coalesce(CAST(site_number AS VARCHAR), '') || '|' || coalesce(CAST(region_id AS VARCHAR), '') AS key_text,
        count(*) AS row_count

@@ -1,2 +1,2 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 SELECT * FROM weekly

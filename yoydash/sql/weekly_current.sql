@@ -1,4 +1,4 @@
--- uses: base
+-- uses: windows, scope
 SELECT site_number, week_end_date, unified_category, unified_sub_category, product_key,
        concat_ws('||', upc, item_desc) AS item_upc_desc, trim(brand) AS brand, package_qty,
        promotion_key, sum(single_units) AS units_cy, sum(sales_usd) AS sales_cy

@@ -1,4 +1,4 @@
--- uses: base, weekly
+-- uses: windows, scope, weekly
 WITH fx AS (
   SELECT w.site_number, w.week_end_date, w.sales_cy, coalesce(f.wine_fixture, 'No') AS wine_fixture
   FROM weekly w LEFT JOIN site_fixture f ON w.site_number = f.site_number
