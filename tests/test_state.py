@@ -5,14 +5,18 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from yoydash import jobs
 from yoydash.config import ReportConfig
-from yoydash.operators import quality
+from yoydash.operators import quality, reports
 from yoydash.plans import history, incremental, ingest
+from yoydash.sources.sinks import ensure_database, publish_table
 from yoydash.sources.tables import read_sources
 from yoydash.streaming import sales_streams as ss
+from yoydash.streaming.sales_streams import checkpoint_for
 
 
 def same_rows(a, b):
@@ -37,10 +41,10 @@ def test_incremental_weekly_equals_full(spark, sf001):
     cutoff = F.lit(dt.datetime(2026, 3, 1)).cast("timestamp_ntz")
     base = sources.pos_sales.where(F.col("loaded_at") < cutoff)
     late = sources.pos_sales.where(F.col("loaded_at") >= cutoff)
-    table, log = "dashboard.weekly_store_test", "dashboard.weekly_store_test_log"
-    incremental.store_weekly(sources.replace(pos_sales=base), config, table, log)
-    assert incremental.apply_batch(sources, late, "b1", config, table, log)
-    assert not incremental.apply_batch(sources, late, "b1", config, table, log)
+    table = "dashboard.weekly_store_test"
+    incremental.store_weekly(sources.replace(pos_sales=base), config, table)
+    for _ in range(2):  # again, as after a stop before the caller noted the batch as done
+        incremental.apply_batch(sources, late, config, table)
     full = jobs.weekly_comparison(spark, sf001)
     assert same_rows(spark.table(table).select(*full.columns), full)
 
@@ -87,6 +91,40 @@ def test_streams_resume_without_double_counting(spark, sf001):
     assert same_rows(got.select(*want.columns), want)
 
 
+def test_streams_read_a_table_stored_as_a_folder(spark, sf001):
+    sales = read_sources(spark, sf001).pos_sales
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    sales.repartition(5).write.parquet(f"{folder}/pos_sales.parquet")
+    got = jobs.streaming_weekly_totals(spark, folder, table="streams.folder_totals")
+    assert same_rows(got, ss.weekly_totals(sales).select(*got.columns))
+    # A second run finds its checkpoint, reads no file again and still has the table.
+    assert same_rows(jobs.streaming_weekly_totals(spark, folder, table="streams.folder_totals"), got)
+    assert len(os.listdir(f"{checkpoint_for(spark, 'weekly_totals', 'streams.folder_totals', folder)}/offsets".replace("file:", ""))) == 2
+
+
+def test_publishing_keeps_the_old_version_until_the_new_one_is_complete(spark):
+    ensure_database(spark, "publishing")
+    a, b = "spark_catalog.publishing.first", "spark_catalog.publishing.second"
+    publish_table(spark.createDataFrame([(1, "x"), (2, "y")], "n int, part string"), a, partition_by=("part",))
+    publish_table(spark.range(3), b)
+    broken = spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish_table(broken, b)
+    assert spark.table(b).count() == 3 and spark.table(a).count() == 2
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish_table(spark.createDataFrame([(3, "x", 0.5)], "n int, part string, more double"), a, partition_by=("part",))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [tuple(r) for r in spark.table(a).select("n", "part", "more").collect()] == [(3, "x", 0.5)]
+
+
+def test_audit_sample_does_not_depend_on_partitions(spark, sf001):
+    lines = jobs.scope_sales_current(spark, sf001)
+    four, twelve = (reports.audit_sample_lines(lines.repartition(n), 0.1) for n in (4, 12))
+    assert four.count() > 0 and same_rows(four, twelve)
+
+
 def test_stream_dedup_equals_batch(spark, sf001):
     sales = read_sources(spark, sf001).pos_sales
     folder = tempfile.mkdtemp(prefix="stream-dedup-")

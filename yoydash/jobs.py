@@ -312,9 +312,10 @@ def scope_drop_audit(spark: SparkSession, base_dir: str, config: ReportConfig =
 
 def sales_dedup_latest(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """One current version per sale line."""
-    latest = quality.sales_dedup_latest(_sources(spark, base_dir).pos_sales)
-    return latest.select("sale_line_id", "site_number", "business_date", "product_key", "promotion_key",
-                         "single_units", "sales_usd", "loaded_at")
+    # The order of versions looks at these columns alone, so the others need not be read.
+    return quality.sales_dedup_latest(_sources(spark, base_dir).pos_sales.select(
+        "sale_line_id", "site_number", "business_date", "product_key", "promotion_key",
+        "single_units", "sales_usd", "loaded_at"))
 
 
 def restatement_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
@@ -354,8 +355,8 @@ def refresh_reconciliation(spark: SparkSession, base_dir: str, config: ReportCon
 
 def bridge_consistency_check(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     fact, _ = _fact_and_sources(spark, base_dir, config)
-    # The check reads the fact twice; stage it once in shared storage.
-    fact = materialize(fact)
+    # The check reads these columns of the fact twice; they are staged once in shared storage.
+    fact = materialize(fact.select("site_number", "week_end_date", "unified_category"))
     return quality.bridge_consistency_check(fact, dimensions.site_week_bridge(fact))
 
 
@@ -454,14 +455,14 @@ def sales_ingest_curated(spark: SparkSession, base_dir: str, config: ReportConfi
 def streaming_weekly_totals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                             table: str = "streams.weekly_totals") -> DataFrame:
     """Stream the sales files of ``base_dir`` into running totals per site, week and category."""
-    stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
+    stream = ss.sales_stream(spark, f"{base_dir}/pos_sales*.parquet")
     return ss.run_to_table(ss.weekly_totals(stream), table, "weekly_totals", base_dir)
 
 
 def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                           table: str = "streams.current_sales") -> DataFrame:
     """Stream the sales files of ``base_dir`` into a table of current line versions."""
-    stream = ss.sales_stream(spark, base_dir, "pos_sales*.parquet")
+    stream = ss.sales_stream(spark, f"{base_dir}/pos_sales*.parquet")
     result = ss.run_to_table(ss.current_versions(stream), table, "current_sales", base_dir)
     return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
 

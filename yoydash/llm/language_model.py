@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yoydash.llm.text import byte_words
-from yoydash.sources.sinks import materialize
 
 #: Text bytes of a block, about.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 10_000_000
 BEGIN, END = 1, 2  # stand for the edges of a text; words hash to other numbers
+EVERYONE = -1  # in place of a shard: sums over all of them
 
 ASKED = "shard int, block int, keys binary, counts binary, followers binary"
 ANSWERED = ("level int, shard int, block int, counts binary, followers binary, owned binary, "
@@ -48,25 +48,28 @@ class Grams:
 
     keys: np.ndarray
     at: np.ndarray  # for every position, the index of the n-gram that ends there (-1: the text is too short)
-    first: np.ndarray  # a position of each
+    where: np.ndarray  # a position of each
+
+
+class Ids(dict):
+    """Numbers words in the order they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self) + 2
+        return n
 
 
 class Block:
     """The words of a block's texts, end to end, each text between BEGIN and END."""
 
-    def __init__(self, texts: list[bytes | None], learn: np.ndarray, order: int):
+    def __init__(self, texts: pa.ChunkedArray, learn: np.ndarray, order: int):
         from xxhash import xxh64_intdigest
 
-        hashes: dict[bytes, int] = {}
-        words, self.lengths = [], np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            own = byte_words(text)
-            for w in own:
-                if w not in hashes:
-                    hashes[w] = xxh64_intdigest(w) | 4
-            words += [BEGIN, *[hashes[w] for w in own], END]
-            self.lengths[i] = len(own) + 2
-        self.words = np.array(words, np.uint64)
+        ids = Ids()
+        numbered = [np.array([0, *[ids[w] for w in byte_words(text.as_py())], 1], np.int32) for text in texts]
+        hashes = np.array([BEGIN, END, *[xxh64_intdigest(w) | 4 for w in ids]], np.uint64)
+        self.lengths = np.array([len(n) for n in numbered])
+        self.words = hashes[np.concatenate(numbered)]
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.place = np.arange(len(self.words)) - np.repeat(self.starts, self.lengths)
         self.learned = np.repeat(learn, self.lengths)
@@ -79,10 +82,12 @@ class Block:
             key = (key ^ key >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
             key ^= key >> np.uint64(29)
             long_enough = np.flatnonzero(self.place >= n - 1)
-            keys, first, index = np.unique(key[long_enough], return_index=True, return_inverse=True)
-            at = np.full(len(key), -1)
+            keys, index = np.unique(key[long_enough], return_inverse=True)
+            at = np.full(len(key), -1, np.int32)
             at[long_enough] = index
-            yield Grams(keys, at, long_enough[first])
+            where = np.empty(len(keys), np.int64)
+            where[index] = long_enough
+            yield Grams(keys, at, where)
 
     def learned_counts(self, n: int) -> np.ndarray:
         grams = self.grams[n]
@@ -90,13 +95,13 @@ class Block:
 
     def contexts(self, n: int) -> np.ndarray:
         """For each distinct n-gram the index of the (n-1)-gram it extends."""
-        return self.grams[n - 1].at[self.grams[n].first - 1]
+        return self.grams[n - 1].at[self.grams[n].where - 1]
 
 
 def read_answers(answers: pa.Table, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts, follower counts and ownership of a block's n-grams, in the order it asked for them."""
     rows = sorted((r for r in answers.select(["level", "shard", "counts", "followers", "owned"]).to_pylist()
-                   if r["level"] == level), key=lambda r: r["shard"])
+                   if r["level"] == level and r["shard"] != EVERYONE), key=lambda r: r["shard"])
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.uint64)
     counts, followers = (join([unpack(r[c]) for r in rows]).astype(np.int64) for c in ("counts", "followers"))
     owned = join([np.unpackbits(np.frombuffer(r["owned"], np.uint8), count=len(r["counts"]) // 8) for r in rows])
@@ -132,8 +137,10 @@ def answer(asked: pa.Table, level: int) -> pa.Table:
     sums = [np.bincount(index, weights, len(distinct)).astype(np.int64)
             for weights in (own, np.concatenate([unpack(f.as_py()) for f in asked["followers"]]))]
     seen = np.flatnonzero(own)
+    owner = np.full(len(distinct), -1)
+    owner[index[seen]] = seen
     owned = np.zeros(len(index), bool)
-    owned[seen[np.unique(index[seen], return_index=True)[1]]] = True
+    owned[owner[owner >= 0]] = True
     counts = sums[0]
     facts = [int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum()), int((counts == 2).sum())]
     rows = len(keys)
@@ -153,6 +160,13 @@ class Totals:
     kinds: int
     discounts: dict[int, float]
 
+    @staticmethod
+    def read(answers: pa.Table, learned: int) -> Totals:
+        """From the rows that every block gets besides its answers; BEGIN is counted as a context but is no token."""
+        facts = {r["level"]: r for r in answers.to_pylist() if r["shard"] == EVERYONE}
+        discounts = {n: min(0.95, max(0.1, r["once"] / max(1, r["once"] + 2 * r["twice"]))) for n, r in facts.items()}
+        return Totals(facts[1]["total"] - learned, facts[1]["kinds"] - min(1, learned), discounts)
+
     def word_chance(self, counts: np.ndarray) -> np.ndarray:
         """Add-one probability of a word; one share is kept for all unknown words."""
         return (counts + 1) / (self.tokens + self.kinds + 1)
@@ -168,7 +182,7 @@ def score_block(block: Block, answers: pa.Table, totals: Totals, order: int) ->
         uses, followers = (a[context] for a in counts[n - 1][:2])
         discount = totals.discounts[n]
         left_over = np.where(uses > 0, discount * followers / np.maximum(uses, 1), 1.0)
-        shorter = chance[block.grams[n - 1].at[block.grams[n].first]]
+        shorter = chance[block.grams[n - 1].at[block.grams[n].where]]
         seen = counts[n][0]
         chance = np.maximum(seen - discount, 0) / np.maximum(uses, 1) + left_over * shorter
         arcs[n] = np.where(seen > 0, np.log10(chance), np.nan)
@@ -207,6 +221,7 @@ def score_block(block: Block, answers: pa.Table, totals: Totals, order: int) ->
 
 
 SCORED = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORED_NAMES = [field.split()[0] for field in SCORED.split(", ")]
 
 
 def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
@@ -229,7 +244,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).groupBy("block")
 
     def opened(rows: pa.Table) -> Block:
-        return Block(rows["text"].to_pylist(), rows["learn"].to_numpy(), order)
+        return Block(rows["text"], rows["learn"].to_numpy(), order)
 
     # Spark passes the group's key to functions of more arguments, so each level gets functions of its own.
     def asking(level: int, more: bool):
@@ -247,22 +262,21 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     answers, longer = None, None
     for level in range(order, 0, -1):
         groups = dealt if longer is None else dealt.cogroup(longer.groupBy("block"))
+        # Dealt by block once, for the next round of questions, the scores and the sums alike.
         longer = (groups.applyInArrow(asking(level, longer is not None), ASKED)
-                  .groupBy("shard").applyInArrow(answering(level), ANSWERED))
+                  .groupBy("shard").applyInArrow(answering(level), ANSWERED).repartition("block"))
         answers = longer if answers is None else answers.union(longer)
-    answers = materialize(answers)
-    facts = {r["level"]: r for r in answers.groupBy("level").agg(
-        *[F.sum(c).alias(c) for c in ("total", "kinds", "once", "twice")]).collect()}
-    # BEGIN is counted as a context but is no token.
-    edge = min(1, size["learned"])
-    totals = Totals(facts[1]["total"] - size["learned"] if facts else 0, facts[1]["kinds"] - edge if facts else 0,
-                    {n: min(0.95, max(0.1, r["once"] / max(1, r["once"] + 2 * r["twice"]))) for n, r in facts.items()})
+    facts = ("total", "kinds", "once", "twice")
+    sums = answers.groupBy("level").agg(*[F.sum(c).alias(c) for c in facts])
+    to_all = sums.select("level", F.lit(EVERYONE).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                         *[F.lit(b"").alias(c) for c in ("counts", "followers", "owned")], *facts)
 
     def scored(rows: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table([pa.array([], t) for t in (*[pa.int64()] * 4, *[pa.float64()] * 2)], names=SCORED_NAMES)
+        totals = Totals.read(found, size["learned"])
         tokens, known, base, model = score_block(opened(rows), found, totals, order)
         return pa.table([rows["doc_id"].combine_chunks(), pa.array(tokens), pa.array(known),
-                         pa.array(np.full(len(tokens), totals.tokens)), pa.array(base), pa.array(model)],
-                        names=[field.split()[0] for field in SCORED.split(", ")])
+                         pa.array(np.full(len(tokens), totals.tokens)), pa.array(base), pa.array(model)], names=SCORED_NAMES)
 
-    return dealt.cogroup(answers.select("level", "shard", "block", "counts", "followers", "owned").groupBy("block")) \
-        .applyInArrow(scored, SCORED)
+    return dealt.cogroup(answers.union(to_all).groupBy("block")).applyInArrow(scored, SCORED)

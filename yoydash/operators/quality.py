@@ -181,9 +181,10 @@ def restatement_report(sales: DataFrame) -> DataFrame:
     """Sale lines delivered more than once, with copies, distinct versions and first/last values.
 
     Exact copies are folded by a first aggregate over all columns, then one
-    aggregate per sale line counts copies and versions; both combine map-side.
+    aggregate per sale line counts copies and versions. Few lines repeat, so
+    rows are dealt by sale line once, which serves both.
     """
-    versions = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = sales.repartition("sale_line_id").groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first = F.struct(F.col("loaded_at"), F.col("sales_usd").isNull().alias("n"), (-F.col("sales_usd")).alias("v"))
     last = F.struct(F.col("loaded_at"), F.col("sales_usd"))
     return (versions.groupBy("sale_line_id")

@@ -166,18 +166,26 @@ def approx_site_week_sales_quantiles(weekly: DataFrame, accuracy: int = 10_000)
 
 
 def audit_sample_lines(scoped_cy: DataFrame, rate: float = 0.01, seed: int = 20261104) -> DataFrame:
-    """Independent Bernoulli sample of lines; a fixed seed over the same input repeats it."""
-    return scoped_cy.sample(withReplacement=False, fraction=rate, seed=seed)
+    """Independent random sample of lines, the same for a seed however the input is stored.
+
+    A line is drawn by a hash of its values; identical lines are numbered, so
+    that each has a draw of its own.
+    """
+    columns = scoped_cy.columns
+    copies = scoped_cy.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *columns), F.lit(1_000_000_007)) / 1_000_000_007
+    return (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+            .where(draw < rate).select(*columns))
 
 
 def weekly_sales_forecast(weekly: DataFrame, config: ReportConfig, end: dt.date,
-                          horizon_weeks: int = 13, season_clip: tuple[float, float] = (0.5, 2.0)) -> DataFrame:
+                          horizon_weeks: int = 13) -> DataFrame:
     """Forecast the next ``horizon_weeks`` weekly sales per site and category.
 
     The level is the site's average weekly sales over the last ``horizon_weeks``
     weeks. A seasonal factor moves it by how last year's next quarter compared
     with last year's same quarter, pooled over all sites of the category
-    (clipped to ``season_clip``; 1 without history). The pooled table holds one
+    (1 without history). The pooled table holds one
     row per category, so it is broadcast.
     ``trend`` is the recent current-year over prior-year ratio, and ``drift``
     labels sites whose sales are falling away from last year, which puts their
@@ -197,14 +205,12 @@ def weekly_sales_forecast(weekly: DataFrame, config: ReportConfig, end: dt.date,
                .agg(F.sum(F.when(recent, F.col("cy")).otherwise(0.0)).alias("_recent_cy"),
                     F.sum(F.when(recent, F.col("py")).otherwise(0.0)).alias("_recent_py"),
                     F.sum(F.when(next_ly, F.col("cy")).otherwise(0.0)).alias("_next_ly")))
-    low, high = season_clip
     # Seasonality is pooled over all sites of a category: one site's quarter is too noisy.
     pooled = (profile.groupBy("unified_category")
               .agg(F.sum("_next_ly").alias("_cat_next_ly"), F.sum("_recent_py").alias("_cat_recent_py")))
     profile = profile.join(F.broadcast(pooled), "unified_category", "left")
     seasonal = F.when((F.col("_cat_recent_py") > 0) & (F.col("_cat_next_ly") > 0),
-                      F.least(F.greatest(F.col("_cat_next_ly") / F.col("_cat_recent_py"), F.lit(low)),
-                              F.lit(high))).otherwise(F.lit(1.0))
+                      F.col("_cat_next_ly") / F.col("_cat_recent_py")).otherwise(F.lit(1.0))
     trend = ratio(F.col("_recent_cy"), F.col("_recent_py"))
     drift = (F.when(F.col("trend").isNull(), "No History")
              .when(F.col("trend") < 0.9, "Declining")

@@ -1,12 +1,9 @@
 """Keep a stored weekly comparison current from newly loaded sales lines.
 
-Every measure of the weekly comparison is a sum, so the comparison over old
-and new lines together equals the grain-wise sum of the stored rows and the
-comparison of the new lines alone (nulls ignored, null only when every part
-is null). A batch is therefore folded in by recomputing only the fiscal
-weeks it touches: the stored rows of those weeks are read through partition
-pruning, summed with the batch's rows, and written back over just those week
-partitions. A log of applied batch ids makes re-applying a batch a no-op.
+A batch touches the site-weeks its lines count in. Those, and only those, are
+computed anew from all sales lines loaded so far and replace the stored rows.
+The result does not depend on what was stored for them, so a batch that is
+applied twice, or again after a stop at any point, is counted once.
 """
 
 from __future__ import annotations
@@ -15,54 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
-from yoydash.operators import compare
 from yoydash.plans import pipeline
 from yoydash.sources.sinks import ensure_database, materialize, overwrite_partitions, publish_table
 from yoydash.sources.tables import Sources
 
 WEEK_PARTITION = "week_end_date"
+SITE_WEEK = ["site_number", WEEK_PARTITION]
 
 
-def _database_of(table: str) -> str | None:
-    return table.split(".")[0].strip("`") if "." in table else None
+def store_weekly(sources: Sources, config: ReportConfig, table: str, fmt: str = "parquet") -> DataFrame:
+    """Write the weekly comparison of ``sources`` partitioned by week."""
+    if "." in table:
+        ensure_database(sources.pos_sales.sparkSession, table.rpartition(".")[0].strip("`"))
+    return publish_table(pipeline.weekly_comparison(sources, config), table, fmt, partition_by=(WEEK_PARTITION,))
 
 
-def store_weekly(sources: Sources, config: ReportConfig, table: str, log_table: str,
-                 fmt: str = "parquet") -> DataFrame:
-    """Write the weekly comparison of ``sources`` partitioned by week, with an empty batch log."""
-    spark = sources.pos_sales.sparkSession
-    for t in (table, log_table):
-        if _database_of(t):
-            ensure_database(spark, _database_of(t))
-    weekly = pipeline.weekly_comparison(sources, config)
-    publish_table(spark.createDataFrame([], "batch_id string"), log_table, fmt)
-    return publish_table(weekly, table, fmt, partition_by=(WEEK_PARTITION,))
+def lines_of(sales: DataFrame, touched: DataFrame, config: ReportConfig) -> DataFrame:
+    """Sales lines that can count in the touched site-weeks, in their own year or as the prior year of the next."""
+    a_year_on = F.next_day(F.date_add("business_date", config.window_days - 1), "Sun")
+    keys = touched.select(F.col("site_number").alias("_site"), F.col(WEEK_PARTITION).alias("_week"))
+    counts_in = (F.col("_week") == F.col(WEEK_PARTITION)) | (F.col("_week") == a_year_on)
+    return sales.join(keys, (F.col("site_number") == F.col("_site")) & counts_in, "left_semi")
 
 
-def fold_weekly(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Grain-wise sums of stored rows and new rows."""
-    touched = delta.select(WEEK_PARTITION).distinct()
-    affected = stored.join(touched, WEEK_PARTITION, "left_semi")
-    both = affected.unionByName(delta.select(*affected.columns))
-    return (both.groupBy(*compare.GRAIN)
-            .agg(*[F.sum(m).alias(m) for m in compare.MEASURES])
-            .withColumn("sales_cy", F.col("sales_cy").cast("decimal(38,2)"))
-            .withColumn("sales_py", F.col("sales_py").cast("decimal(38,2)")))
+def apply_batch(sources: Sources, batch: DataFrame, config: ReportConfig, table: str) -> None:
+    """Bring the stored weekly table up to date after ``batch`` was loaded.
 
-
-def apply_batch(sources: Sources, batch: DataFrame, batch_id: str, config: ReportConfig, table: str,
-                log_table: str) -> bool:
-    """Fold one batch of new sales lines into the stored weekly table.
-
-    ``sources`` supplies the lookups; ``batch`` holds only the new lines.
-    Returns False, changing nothing, when ``batch_id`` was applied before.
+    ``sources.pos_sales`` holds all lines loaded so far, the batch included.
     """
     spark = batch.sparkSession
-    if spark.table(log_table).where(F.col("batch_id") == batch_id).limit(1).count():
-        return False
-    delta = pipeline.weekly_comparison(sources.replace(pos_sales=batch), config)
+    touched = materialize(pipeline.weekly_comparison(sources.replace(pos_sales=batch), config).select(*SITE_WEEK).distinct())
+    affected = sources.replace(pos_sales=lines_of(sources.pos_sales, touched, config))
+    fresh = pipeline.weekly_comparison(affected, config).join(touched, SITE_WEEK, "left_semi")
     stored = spark.table(table)
-    overwrite_partitions(materialize(fold_weekly(stored, delta)), table)
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").insertInto(log_table)
-    spark.catalog.refreshTable(log_table)
-    return True
+    others = (stored.join(touched.select(WEEK_PARTITION).distinct(), WEEK_PARTITION, "left_semi")
+              .join(touched, SITE_WEEK, "left_anti"))
+    overwrite_partitions(materialize(others.select(*stored.columns).unionByName(fresh.select(*stored.columns))), table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.operators import quality
-from yoydash.sources.sinks import ensure_database, materialize, publish_table
+from yoydash.sources.sinks import ensure_database, publish_table
 from yoydash.sources.tables import POS_SALES_SCHEMA, Sources, read_pos_sales
 
 SALE_COLUMNS = tuple(f.name for f in POS_SALES_SCHEMA.fields)
@@ -64,11 +64,5 @@ def write_base(base: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
 
 
 def upsert(table: str, increment: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Merge ``increment`` into ``table`` by sale line and return the new table.
-
-    The merged result is checkpointed to shared storage before the table is
-    overwritten, because the overwrite replaces the files it was read from.
-    """
-    spark = increment.sparkSession
-    merged = materialize(merge_latest(spark.table(table), increment))
-    return publish_table(merged, table, fmt)
+    """Merge ``increment`` into ``table`` by sale line and return the new table, written once as a new version."""
+    return publish_table(merge_latest(increment.sparkSession.table(table), increment), table, fmt)

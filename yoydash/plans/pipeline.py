@@ -10,7 +10,7 @@ from yoydash.config import ReportConfig
 from yoydash.functions.columns import fiscal_year_week, site_week_key
 from yoydash.functions.windows import ReportWindows, reporting_windows
 from yoydash.operators import classify, compare, dimensions, enrich, periods
-from yoydash.sources.sinks import publish_table, qualified, ensure_database
+from yoydash.sources.sinks import ensure_database, publish_table, qualified, stage
 from yoydash.sources.tables import Sources
 
 FACT_COLUMNS = (compare.GRAIN + compare.MEASURES
@@ -18,7 +18,6 @@ FACT_COLUMNS = (compare.GRAIN + compare.MEASURES
                 + ("fixture_group", "same_site", "fiscal_year_week", "site_week_key"))
 
 DASHBOARD_TABLES = ("dim_product", "dim_site", "dim_date", "site_week", "dim_promotion")
-STAGED_PREFIX = "_staged_"
 
 
 def windows_for(config: ReportConfig) -> ReportWindows:
@@ -54,10 +53,11 @@ def check_lookups(sources: Sources, config: ReportConfig) -> None:
     """Raise when a lookup key matches more than one row (strict mode)."""
     from yoydash.operators.quality import validate_lookups
 
-    problems = validate_lookups(sources, config).limit(20).collect()
-    if problems:
-        listed = ", ".join(f"{r.lookup}:{r.key_text} x{r.row_count}" for r in problems)
-        raise ValueError(f"lookup keys match more than one row: {listed}")
+    problems = validate_lookups(sources, config)
+    if count := problems.count():
+        listed = ", ".join(f"{r.lookup}:{r.key_text} x{r.row_count}" for r in problems.limit(20).collect())
+        more = f" and {count - 20} more (validate_lookups lists all)" if count > 20 else ""
+        raise ValueError(f"{count} lookup keys match more than one row: {listed}{more}")
 
 
 def build_fact(sources: Sources, config: ReportConfig, weekly: DataFrame | None = None,
@@ -102,18 +102,6 @@ class RefreshTargets:
     fact_table: str = "sales_fact"
 
 
-def stage_fact(fact: DataFrame, targets: RefreshTargets) -> DataFrame:
-    """Write the fact once and continue from the written copy.
-
-    The five outputs read the fact nine times; staging it in the warehouse runs
-    the expensive part once and lets a lost executor re-read files rather than
-    recompute the comparison.
-    """
-    spark = fact.sparkSession
-    ensure_database(spark, targets.database)
-    return publish_table(fact, qualified(targets.database, STAGED_PREFIX + targets.fact_table), targets.fmt)
-
-
 def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = RefreshTargets()) -> DataFrame:
     """Rebuild and overwrite the five dashboard tables for one report date.
 
@@ -123,13 +111,14 @@ def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = Re
     per written table with the number of rows written.
     """
     spark = sources.pos_sales.sparkSession
-    fact = stage_fact(build_fact(sources, config), targets)
+    ensure_database(spark, targets.database)
+    # The five tables read the fact nine times; it is built once and read back from shared storage.
+    fact, discard = stage(build_fact(sources, config), "fact")
     counts = []
     for name, table in dashboard_tables(fact, sources, config).items():
         written = publish_table(table, qualified(targets.database, name), targets.fmt)
         counts.append((name, written.count()))
-    # The staged copy was written by this run and is no longer needed.
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(targets.database, STAGED_PREFIX + targets.fact_table)}")
+    discard()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -2,40 +2,57 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+VERSION = "version-"
+
+
 def _split_name(name: str) -> tuple[str | None, str]:
-    parts = [p.strip("`") for p in name.split(".")]
-    return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
+    """Database (with its catalog, if named) and table."""
+    *database, table = [p.strip("`") for p in name.split(".")]
+    return ".".join(database) or None, table
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The folder a table of this name occupies in the session's warehouse."""
+    """The folder in the session's warehouse that holds all versions of a table."""
     database, table = _split_name(name)
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{root.rstrip('/')}/{table}"
 
 
-def location_has_data(spark: SparkSession, name: str) -> bool:
-    """Whether the table's folder already holds files (from an earlier run)."""
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the last version that was written to its end."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(path) and len(fs.listStatus(path)) > 0)
+    if not fs.exists(path):
+        return None
+    versions = sorted((f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith(VERSION)),
+                      key=lambda v: v.getName(), reverse=True)
+    done = (v for v in versions if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))
+            or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_delta_log")))
+    return next((v.toString() for v in done), None)
+
+
+def location_has_data(spark: SparkSession, name: str) -> bool:
+    """Whether an earlier run has written the table."""
+    return current_version(spark, name) is not None
 
 
 def register_table(spark: SparkSession, name: str, fmt: str = "parquet",
                    partition_by: tuple[str, ...] = ()) -> None:
-    """Make ``name`` a catalog table over the files at its location (a no-op if it is known).
+    """Make ``name`` a catalog table over its current version (a no-op if it is known).
 
     A session whose catalog does not persist between runs finds the folders of
     earlier runs here and continues from them.
     """
     if spark.catalog.tableExists(name):
         return
-    spark.catalog.createTable(name, path=table_location(spark, name), source=fmt)
+    spark.catalog.createTable(name, path=current_version(spark, name), source=fmt)
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
@@ -44,24 +61,20 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace a table's data and schema with ``df`` and return the table.
 
-    The files go to the table's folder in the session's warehouse, which on a
-    cluster is shared storage, and the catalog entry is recreated over them,
-    so a rerun replaces earlier data and schema whether or not the catalog
-    remembers the table. ``df`` must not read from the table it replaces;
-    checkpoint it first.
+    Every version has a folder of its own in the session's warehouse, and the
+    catalog entry moves to the new one once it is complete. A write that stops
+    midway leaves the old version as it was, nothing of it survives a full
+    replacement, and ``df`` may read from the table it replaces. Earlier
+    versions stay until the warehouse is cleaned.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        # A managed entry owns its folder; dropping it clears the data being replaced.
-        spark.sql(f"DROP TABLE {name}")
     if partition_by:
         # Group rows of a partition value into few files; AQE splits values too large for one task.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(table_location(spark, name))
-    # Recreate the entry so that it carries the new schema; the files stay.
+    writer.save(f"{table_location(spark, name)}/{VERSION}{time.time_ns():020d}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     register_table(spark, name, fmt, partition_by)
     return spark.table(name)
@@ -90,6 +103,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Write ``df`` once under the checkpoint root; returns the copy and a function that deletes its files."""
+    spark = df.sparkSession
+    folder = scratch_path(spark, label)
+    df.write.parquet(folder)
+
+    def discard() -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return spark.read.parquet(folder), discard
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to shared storage and continue from the copy.
 

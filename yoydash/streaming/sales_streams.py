@@ -10,7 +10,7 @@ twice.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yoydash.functions.ordering import preference_key
 from yoydash.operators.quality import LATEST_VERSION_ORDER
-from yoydash.sources.sinks import checkpoint_root, ensure_database, publish_table
+from yoydash.sources.sinks import checkpoint_root, ensure_database, publish_table, register_table, table_location
 from yoydash.sources.tables import POS_SALES_SCHEMA
 
 
 def sales_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales lines of the Parquet files in ``folder`` as a stream, under the declared schema."""
+    """Sales lines of the Parquet files in ``folder`` as a stream, under the declared schema.
+
+    ``folder`` may be a pattern that matches files, folders of files, or both.
+    """
     reader = spark.readStream.schema(POS_SALES_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -52,36 +55,17 @@ def current_versions(sales: DataFrame) -> DataFrame:
             .select("sale_line_id", *[F.col(f"_best._row.{c}").alias(c) for c in payload]))
 
 
-CHECKPOINT_PROPERTY = "stream.checkpoint"
-SOURCE_PROPERTY = "stream.source"
-
-
 def checkpoint_for(spark: SparkSession, job: str, table: str, source: str) -> str:
-    """The checkpoint of the stream that publishes ``table`` from ``source``.
-
-    A published table records its stream's checkpoint and source folder, so a
-    restart over the same folder resumes from that checkpoint. Otherwise a new
-    checkpoint under the cluster's checkpoint root starts from the first file.
-    """
-    if spark.catalog.tableExists(table):
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-        if props.get(SOURCE_PROPERTY) == source and CHECKPOINT_PROPERTY in props:
-            return props[CHECKPOINT_PROPERTY]
-    return f"{checkpoint_root(spark)}/streams/{job}-{uuid.uuid4().hex}"
+    """The checkpoint of the stream that publishes ``table`` from ``source``; a restart finds the same one."""
+    identity = f"{table_location(spark, table)} {source}"
+    return f"{checkpoint_root(spark)}/streams/{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
 
-def publish_each_batch(result: DataFrame, table: str, checkpoint: str, source: str, fmt: str = "parquet",
+def publish_each_batch(result: DataFrame, table: str, checkpoint: str, fmt: str = "parquet",
                        available_now: bool = True) -> StreamingQuery:
     """Run ``result`` in complete mode and overwrite ``table`` with it after each micro-batch."""
-    spark = result.sparkSession
-    if "." in table:
-        ensure_database(spark, table.split(".")[0].strip("`"))
-
     def overwrite(batch: DataFrame, batch_id: int) -> None:
         publish_table(batch, table, fmt)
-        batch.sparkSession.sql(
-            f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}', "
-            f"'{SOURCE_PROPERTY}' = '{source}')")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(overwrite)
               .option("checkpointLocation", checkpoint))
@@ -92,9 +76,12 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str, source: s
 def run_to_table(result: DataFrame, table: str, job: str, source: str, fmt: str = "parquet") -> DataFrame:
     """Process everything available in ``source``, then return the published table."""
     spark = result.sparkSession
-    query = publish_each_batch(result, table, checkpoint_for(spark, job, table, source), source, fmt)
+    if "." in table:
+        ensure_database(spark, table.rpartition(".")[0].strip("`"))
+    query = publish_each_batch(result, table, checkpoint_for(spark, job, table, source), fmt)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    register_table(spark, table, fmt)  # without new files nothing was published in this session
     spark.catalog.refreshTable(table)
     return spark.table(table)
