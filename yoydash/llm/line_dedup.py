@@ -60,12 +60,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id") == F.col("dup_id"), "left")
     lines = F.filter(F.split("row.text", LINE_END), lambda line: line != "")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("covered", i)), "")
-    cut = F.col("covered").isNotNull()
-    text = F.when(cut, kept).otherwise(F.col("row.text"))
-    changed = {"text": text, "n_chars": F.when(cut, F.length(kept).cast("long")).otherwise(F.col("row.n_chars"))
-               if "n_chars" in docs.columns else None}
-    removed = F.when(cut, F.size(lines) - F.size(F.filter(lines, lambda line, i: ~F.array_contains("covered", i))))
-    return joined.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns
-                           if c != "removed_lines"],
-                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    kept = F.filter(lines, lambda line, i: ~F.array_contains("covered", i))
+    cut = joined.select("row", F.when(F.col("covered").isNotNull(), F.array_join(kept, "")).alias("new_text"),
+                        F.when(F.col("covered").isNotNull(), F.size(lines) - F.size(kept)).alias("removed"))
+    changed = {"text": F.coalesce("new_text", "row.text"), "n_chars": F.coalesce(F.length("new_text").cast("long"), "row.n_chars")} \
+        if "n_chars" in docs.columns else {"text": F.coalesce("new_text", "row.text")}
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
+                      F.coalesce("removed", F.lit(0)).alias("removed_lines"))
