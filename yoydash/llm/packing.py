@@ -16,7 +16,9 @@ import bisect
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,29 +44,53 @@ UNLIKE = re.compile("[\x1c-\x1f]")
 KEPT_CHUNKS = 400_000
 
 
-class ChunkEncoder:
-    """Token ids of texts, as little-endian 32-bit numbers, remembering the ids of chunks seen before."""
+def byte_letters() -> dict[int, str]:
+    """Characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from 256 on."""
+    silent = [b for b in range(256) if not chr(b).isprintable() or b == 32]
+    return {b: chr(256 + i) for i, b in enumerate(silent)}
+
+
+class ChunkEncoder(dict):
+    """Token ids of texts, as little-endian 32-bit numbers; a dictionary of the chunks seen before."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        # Letters are one word to the tokenizer, so its model can read them directly.
+        word = chunk.rstrip(".,;:!?")
+        if word.removeprefix(" ").isalpha():
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            ids = array("I", [t.id for t in tokens]).tobytes()
+            if word != chunk:
+                ids += self[chunk[len(word):]]
+        else:
+            ids = self._whole(chunk)
+        self[chunk] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
         if UNLIKE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        chunks = CHUNK.findall(text)
-        if len(self.known) > KEPT_CHUNKS:
-            self.known.clear()
-        new = list({c for c in chunks if c not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return b"".join([self.known[c] for c in chunks])
+            return self._whole(text)
+        if len(self) > KEPT_CHUNKS:
+            self.clear()
+        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> ChunkEncoder:
+    """One encoder per worker process, so that later tasks find the chunks of earlier ones."""
+    return ChunkEncoder(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
@@ -76,7 +102,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
