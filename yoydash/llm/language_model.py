@@ -42,6 +42,12 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def mixed(key: np.ndarray) -> np.ndarray:
+    """Numbers spread evenly over 64 bits."""
+    key = (key ^ key >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return key ^ key >> np.uint64(29)
+
+
 @dataclasses.dataclass
 class Grams:
     """The distinct n-grams of one length in a block, sorted by hash."""
@@ -69,18 +75,21 @@ class Block:
         numbered = [np.array([0, *[ids[w] for w in byte_words(text.as_py())], 1], np.int32) for text in texts]
         hashes = np.array([BEGIN, END, *[xxh64_intdigest(w) | 4 for w in ids]], np.uint64)
         self.lengths = np.array([len(n) for n in numbered])
-        self.words = hashes[np.concatenate(numbered)]
+        self.words = np.concatenate(numbered)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.place = np.arange(len(self.words)) - np.repeat(self.starts, self.lengths)
         self.learned = np.repeat(learn, self.lengths)
-        self.grams = {n: grams for n, grams in enumerate(self._grams(order), 1)}
-
-    def _grams(self, order: int):
-        key = np.zeros(len(self.words), np.uint64)
-        for n in range(1, order + 1):
-            key = (np.concatenate([key[:1], key[:-1]]) if n > 1 else key) * np.uint64(0x9E3779B97F4A7C15) + self.words
-            key = (key ^ key >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-            key ^= key >> np.uint64(29)
+        self.grams = {n: grams for n, grams in enumerate(self._grams(hashes, order), 1)}
+
+    def _grams(self, hashes: np.ndarray, order: int):
+        keys, index = np.unique(mixed(hashes), return_inverse=True)
+        at = index.astype(np.int32)[self.words]
+        where = np.empty(len(keys), np.int64)
+        where[at] = np.arange(len(at))
+        yield Grams(keys, at, where)
+        key = keys[at]
+        for n in range(2, order + 1):
+            key = mixed(np.concatenate([key[:1], key[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + hashes[self.words])
             long_enough = np.flatnonzero(self.place >= n - 1)
             keys, index = np.unique(key[long_enough], return_inverse=True)
             at = np.full(len(key), -1, np.int32)
