@@ -182,6 +182,14 @@ def test_later_copies_of_a_passage_go(spark):
                    3: (texts[3], 0), 4: (texts[4], 0), 5: (None, 0), 6: ("", 0)}
 
 
+def test_passages_of_very_short_or_long_lines_go(spark):
+    shout = "".join(f"WORD{i}!! " for i in range(20))
+    clauses = ", ".join(f"part {i} of one long sentence" for i in range(6)) + ", "
+    texts = [shout, shout, "It began with " + clauses + "then it ended.", "Nobody knows of " + clauses + "or so they say."]
+    got = [r["text"] for r in remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [shout, "", texts[2], "Nobody knows of part 0 of one long sentence, or so they say."]
+
+
 def test_vector_search_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(rng.normal(size=(400, 8)).round(1))]

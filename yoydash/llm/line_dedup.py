@@ -7,35 +7,34 @@ cover are removed. Windows overlap, so a long passage goes as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines end at a line break or after the punctuation that ends a sentence.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
-
 WINDOW = 3
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
-    """Lines to remove: ``dup_id`` and ``covered``, the sorted line numbers from 0.
+def split_lines(text: Column, min_line: int) -> Column:
+    """The lines of ``text``, which joined again give the whole text.
 
-    Windows of fewer than ``min_chars`` characters say too little to be a
-    passage and never count as repeated.
+    A line ends at a line break or after punctuation, once it has ``min_line``
+    characters. So a run of very short lines counts as one, and three lines
+    always hold enough text to be a passage.
     """
-    lines = F.filter(F.split("text", LINE_END), lambda line: line != "")
-    marked = F.transform(lines, lambda line: F.struct(F.xxhash64(F.trim(line)).alias("h"), F.length(line).alias("n")))
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{{min_line},}}?(?:\n|[.!?,;:] |\z)|.+\z"), F.lit(0))
 
-    def window(i):
-        part = F.slice(F.col("marked"), i + 1, WINDOW)
-        return F.struct(i.alias("at"), F.xxhash64(part["h"]).alias("passage"),
-                        F.aggregate(part["n"], F.lit(0), lambda a, b: a + b).alias("chars"))
 
-    windows = (docs.where(F.length("text") >= min_chars)
-               .select(F.col("doc_id").alias("dup_id"), marked.alias("marked"))
-               .select("dup_id", F.explode(F.transform(
-                   F.sequence(F.lit(0), F.greatest(F.size("marked") - WINDOW, F.lit(0))), window)).alias("w"))
-               .where(F.col("w.chars") >= min_chars)
-               .select("dup_id", "w.at", "w.passage"))
+def repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
+    """Lines to remove: ``dup_id`` and ``covered``, the sorted line numbers from 0.
+
+    Texts too short for three lines of ``min_line`` characters say too little to
+    be a passage and never count as repeated.
+    """
+    hashes = F.transform(split_lines(F.col("text"), min_line), lambda line: F.xxhash64(F.trim(line)))
+    windows = (docs.where(F.length("text") >= WINDOW * min_line)
+               .select(F.col("doc_id").alias("dup_id"), hashes.alias("hashes"))
+               .select("dup_id", "hashes", F.explode(
+                   F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW, F.lit(0)))).alias("at"))
+               .select("dup_id", "at", F.xxhash64(*[F.get("hashes", F.col("at") + i) for i in range(WINDOW)]).alias("passage")))
     # The first occurrence needs only an aggregate that combines before the shuffle, however common a passage is.
     first = (windows.groupBy(F.col("passage").alias("seen"))
              .agg(F.count("*").alias("times"), F.min(F.struct("dup_id", "at")).alias("first"))
@@ -46,7 +45,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
     return later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the number of ``removed_lines``.
 
     "First" goes by ``doc_id``, then by place in the text. Each distinct line
@@ -56,10 +55,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 60) -> DataFrame:
     unchanged, and so are the other columns, but for ``n_chars``, which follows
     the text. Rows that share a ``doc_id`` are read as one document.
     """
-    repeats = repeated_lines(docs, min_chars)
+    repeats = repeated_lines(docs, min_line)
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id") == F.col("dup_id"), "left")
-    lines = F.filter(F.split("row.text", LINE_END), lambda line: line != "")
+    lines = split_lines(F.col("row.text"), min_line)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("covered", i))
     cut = joined.select("row", F.when(F.col("covered").isNotNull(), F.array_join(kept, "")).alias("new_text"),
                         F.when(F.col("covered").isNotNull(), F.size(lines) - F.size(kept)).alias("removed"))
