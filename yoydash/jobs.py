@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import brand_key as key_of_brand
 from yoydash.functions.columns import clean_brand, item_upc_desc
-from yoydash.operators import classify, compare, dimensions, enrich, periods, quality, reports
+from yoydash.operators import classify, compare, dimensions, effects, enrich, periods, quality, reports
 from yoydash.plans import history, ingest, pipeline
 from yoydash.sources.sinks import ensure_database, materialize, publish_table
-from yoydash.sources.tables import read_sources
+from yoydash.sources.tables import read_sources, read_table
 from yoydash.streaming import sales_streams as ss
 
 DEFAULT = ReportConfig()
@@ -404,6 +404,24 @@ def site_week_coverage(spark: SparkSession, base_dir: str, config: ReportConfig
     return reports.site_week_coverage(dimensions.site_profiles(fact))
 
 
+def price_volume_mix(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Price, volume, mix and range effects behind each category's sales change."""
+    return effects.price_volume_mix(weekly_comparison_single_units(spark, base_dir, config))
+
+
+def promotion_uplift(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Units sold under each promotion against the same products' rate on other days."""
+    scoped, _ = _scoped_window(spark, base_dir, config, True)
+    return effects.promotion_uplift(scoped)
+
+
+def site_trading_weeks(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Whether each site of the bridge traded in each of its weeks, had no sales or was closed."""
+    fact, sources = _fact_and_sources(spark, base_dir, config)
+    return effects.site_trading_weeks(dimensions.site_week_bridge(fact), sources.pos_sales,
+                                      read_table(spark, base_dir, "site_calendar"))
+
+
 def market_same_site_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     cfg = dataclasses.replace(config, status_by_category=True)
     return reports.market_same_site_yoy(sales_fact(spark, base_dir, cfg))

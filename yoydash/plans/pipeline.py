@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import fiscal_year_week, site_week_key
 from yoydash.functions.windows import ReportWindows, reporting_windows
 from yoydash.operators import classify, compare, dimensions, enrich, periods
 from yoydash.sources.sinks import ensure_database, publish_table, qualified, stage
-from yoydash.sources.tables import Sources
+from yoydash.sources.tables import Sources, catalog_sources
 
 FACT_COLUMNS = (compare.GRAIN + compare.MEASURES
                 + ("brand_desc", "brand_group") + enrich.FIXTURE_FLAGS
@@ -95,11 +97,18 @@ def dashboard_tables(fact: DataFrame, sources: Sources, config: ReportConfig) ->
 
 @dataclasses.dataclass(frozen=True)
 class RefreshTargets:
-    """Where a refresh publishes: a database in the session catalog and a table format."""
+    """Where a refresh publishes: a database in the session catalog and a table format.
+
+    ``names`` gives single tables a catalog name of their own.
+    """
 
     database: str = "dashboard"
     fmt: str = "parquet"
     fact_table: str = "sales_fact"
+    names: dict[str, str] = dataclasses.field(default_factory=dict)
+
+    def name(self, table: str) -> str:
+        return self.names.get(table) or qualified(self.database, table)
 
 
 def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = RefreshTargets()) -> DataFrame:
@@ -116,7 +125,7 @@ def refresh(sources: Sources, config: ReportConfig, targets: RefreshTargets = Re
     fact, discard = stage(build_fact(sources, config), "fact")
     counts = []
     for name, table in dashboard_tables(fact, sources, config).items():
-        written = publish_table(table, qualified(targets.database, name), targets.fmt)
+        written = publish_table(table, targets.name(name), targets.fmt)
         counts.append((name, written.count()))
     discard()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -128,3 +137,21 @@ def publish_fact(sources: Sources, config: ReportConfig, targets: RefreshTargets
     ensure_database(spark, targets.database)
     return publish_table(build_fact(sources, config), qualified(targets.database, targets.fact_table),
                          targets.fmt)
+
+
+def refresh_catalog(spark: SparkSession, source_names: dict[str, str], targets: RefreshTargets,
+                    config: ReportConfig) -> DataFrame:
+    """Refresh the dashboard from and to catalog tables, and describe what the catalog then shows.
+
+    All sources are checked before anything is written. Returns one row per
+    target and column, with the target's rows and how many have a value there.
+    """
+    written = refresh(catalog_sources(spark, source_names), config, targets)
+    described = []
+    for (name,) in written.select("table_name").collect():
+        table = spark.table(targets.name(name))
+        filled = [F.struct(F.lit(i).alias("position"), F.lit(f.name.lower()).alias("column_name"),
+                           F.lit(f.dataType.simpleString()).alias("data_type"), F.count("*").alias("row_count"),
+                           F.count(f.name).alias("filled_count")) for i, f in enumerate(table.schema.fields, 1)]
+        described.append(table.agg(F.array(*filled).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return functools.reduce(DataFrame.union, described)

@@ -19,10 +19,14 @@ def _split_name(name: str) -> tuple[str | None, str]:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The folder in the session's warehouse that holds all versions of a table."""
+    """The folder in the session's warehouse that holds all versions of a table.
+
+    It lies beside the folder of a managed table of that name, which Spark
+    deletes with the table when a version replaces it.
+    """
     database, table = _split_name(name)
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{root.rstrip('/')}/{table}"
+    return f"{root.rstrip('/')}/{table}.versions"
 
 
 def current_version(spark: SparkSession, name: str) -> str | None:

@@ -58,6 +58,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "fiscal_week": ("fiscal_week_key", "fiscal_period_key", "fiscal_week_end_date", "fiscal_week_number"),
     "fiscal_period": ("fiscal_period_key", "fiscal_year_key"),
     "brand_mapping": ("brand_desc", "country", "category", "brand_group"),
+    "site_calendar": ("site_number", "from_date", "to_date", "status"),
     "site_fixture": ("site_number", "wine_fixture", "pb_rack", "breezer_cooler", "standing_cooler",
                      "fixture_group"),
 }
@@ -85,13 +86,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return check_columns(spark.read.parquet(table_path(base_dir, name)), name)
 
 
-def read_pos_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales lines under the declared schema; a missing column fails the read."""
-    df = spark.read.parquet(table_path(base_dir, "pos_sales"))
+def declared_sales(df: DataFrame) -> DataFrame:
+    """Sales lines under the declared schema; a missing column fails."""
     check_columns(df, "pos_sales")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in POS_SALES_SCHEMA.fields])
 
 
+def read_pos_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return declared_sales(spark.read.parquet(table_path(base_dir, "pos_sales")))
+
+
 @dataclasses.dataclass(frozen=True)
 class Sources:
     """The seven inputs of a refresh."""
@@ -118,3 +122,9 @@ def read_sources(spark: SparkSession, base_dir: str) -> Sources:
         brand_mapping=read_table(spark, base_dir, "brand_mapping"),
         site_fixture=read_table(spark, base_dir, "site_fixture"),
     )
+
+
+def catalog_sources(spark: SparkSession, names: dict[str, str]) -> Sources:
+    """The seven inputs read by catalog name; ``names`` maps each field of ``Sources`` to its table."""
+    found = {f.name: check_columns(spark.table(names[f.name]), f.name) for f in dataclasses.fields(Sources)}
+    return Sources(**{**found, "pos_sales": declared_sales(found["pos_sales"])})
