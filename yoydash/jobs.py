@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import brand_key as key_of_brand
 from yoydash.functions.columns import clean_brand, item_upc_desc
-from yoydash.operators import classify, compare, dimensions, effects, enrich, periods, quality, reports
+from yoydash.operators import classify, compare, dimensions, effects, enrich, periods, quality, reports, similar_names
 from yoydash.plans import history, ingest, pipeline
 from yoydash.sources.sinks import ensure_database, materialize, publish_table
 from yoydash.sources.tables import read_sources, read_table
@@ -422,6 +422,31 @@ def site_trading_weeks(spark: SparkSession, base_dir: str, config: ReportConfig
                                       read_table(spark, base_dir, "site_calendar"))
 
 
+def closure_sales_impact(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Prior-year sales that each site closure of the current year leaves without a counterpart."""
+    w = pipeline.windows_for(config)
+    return effects.closure_sales_impact(pipeline.scoped_sales(_sources(spark, base_dir), config),
+                                        read_table(spark, base_dir, "site_calendar"), w.cy_start, w.end, config.window_days)
+
+
+def comparable_sales_drilldown(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Comparable-site sales at every level of geography and product hierarchy (status matched on category)."""
+    cfg = dataclasses.replace(config, status_by_category=True)
+    return reports.comparable_sales_drilldown(sales_fact(spark, base_dir, cfg))
+
+
+def brand_mapping_suggestions(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """A brand group for each unmapped brand, from the most similar mapped name."""
+    return similar_names.brand_mapping_suggestions(brand_mapping_gaps(spark, base_dir, config),
+                                                   _sources(spark, base_dir).brand_mapping)
+
+
+def refresh_change_log(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                       previous: dt.date | None = None) -> DataFrame:
+    """Rows each dashboard table gains and loses against the report date a week earlier, or ``previous``."""
+    return history.refresh_change_log(_sources(spark, base_dir), config, previous or config.as_of - dt.timedelta(days=7))
+
+
 def market_same_site_yoy(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     cfg = dataclasses.replace(config, status_by_category=True)
     return reports.market_same_site_yoy(sales_fact(spark, base_dir, cfg))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,3 +83,38 @@ def site_trading_weeks(site_weeks: DataFrame, sales: DataFrame, site_calendar: D
                  count(closed & F.col("sold"), "closed_sale_days"))
             .withColumn("week_status", F.when(F.col("sale_days") > 0, "Traded").when(F.col("closed_days") == 7, "Closed")
                         .when(F.col("open_days") > 0, "No sales").otherwise("Unknown")))
+
+
+def closure_sales_impact(scoped: DataFrame, site_calendar: DataFrame, first: dt.date, last: dt.date,
+                         shift_days: int = 364) -> DataFrame:
+    """Prior-year sales that each closure between ``first`` and ``last`` leaves without a counterpart.
+
+    Closed days in a row are one closure, however many calendar rows report
+    them. ``scoped`` holds the in-scope lines of both years; ``sales_py`` are
+    those dated ``shift_days`` before the closed days. Sales on the closed days
+    themselves (``sales_cy``) mean that the tills contradict the calendar.
+    """
+    start = F.greatest("from_date", F.lit(first))
+    end = F.least(F.coalesce("to_date", F.lit(last)), F.lit(last))
+    closed = (site_calendar.where((F.col("status") == "Closed") & F.col("from_date").isNotNull()
+                                  & (F.coalesce("to_date", F.lit(last)) >= F.col("from_date")) & (start <= end))
+              .select("site_number", F.explode(F.sequence(start, end)).alias("day")).distinct())
+    # Within a run of days, a day less its place in the order is constant.
+    place = F.row_number().over(Window.partitionBy("site_number").orderBy("day"))
+    runs = closed.withColumn("run", F.date_sub("day", place))
+    daily = (scoped.groupBy(F.col("site_number").alias("site"), F.col("business_date").alias("sold_on"))
+             .agg(F.sum("sales_usd").alias("sales")))
+    # Each closed day looks up two days of sales: itself and its counterpart a year before.
+    looked_up = runs.select("site_number", "run", "day", F.explode(F.array(
+        F.struct(F.lit(True).alias("now"), F.col("day").alias("at")),
+        F.struct(F.lit(False).alias("now"), F.date_sub("day", shift_days).alias("at")))).alias("look"))
+
+    def money(rows, name: str):
+        return F.coalesce(F.sum(F.when(rows, F.col("sales"))), F.lit(0)).cast("decimal(28,2)").alias(name)
+
+    return (looked_up.join(daily, (F.col("site_number") == F.col("site")) & (F.col("look.at") == F.col("sold_on")), "left")
+            .groupBy("site_number", "run")
+            .agg(F.min("day").alias("closed_from"), F.max("day").alias("closed_to"),
+                 F.count_if("look.now").cast("int").alias("closed_days"),
+                 money(~F.col("look.now"), "sales_py"), money(F.col("look.now"), "sales_cy"))
+            .drop("run"))

@@ -280,3 +280,34 @@ def market_range_breadth(sketches: DataFrame) -> DataFrame:
             .agg(F.count_distinct("site_number").alias("site_count"),
                  F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("products_sketch")), F.lit(0))
                  .cast("long").alias("products")))
+
+
+GEOGRAPHY = {"country": "country", "state": "state", "market": "market", "site": "site_number"}
+PRODUCTS = {"department": "unified_department", "category": "unified_category", "sub_category": "unified_sub_category"}
+
+
+def comparable_sales_drilldown(fact: DataFrame) -> DataFrame:
+    """Comparable-site sales with subtotals at every level of geography and product hierarchy.
+
+    Each level includes those above it. ``geo_level`` and ``product_level`` name
+    a row's levels, which tells the null columns below them from missing values.
+    """
+    places, products = list(GEOGRAPHY.values()), list(PRODUCTS.values())
+    # Summed at the finest level first, so that the subtotals expand few rows.
+    finest = (fact.where(F.col("same_site") == "Same Site").groupBy(*places, *products)
+              .agg(F.sum("sales_cy").alias("cy"), F.sum("sales_py").alias("py"))
+              .withColumn("site", F.col("site_number")))
+    levels = [places[:g] + products[:p] for g in range(len(places) + 1) for p in range(len(products) + 1)]
+
+    def level(names: dict[str, str]):
+        deepest_first = [F.when(F.grouping(column) == 0, name) for name, column in reversed(names.items())]
+        return F.coalesce(*deepest_first, F.lit("all"))
+
+    def money(column: str, name: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)").alias(name)
+
+    return _with_growth(
+        finest.groupingSets(levels, *places, *products)
+        .agg(level(GEOGRAPHY).alias("geo_level"), level(PRODUCTS).alias("product_level"),
+             F.count_distinct("site").alias("site_count"), money("cy", "sales_cy"), money("py", "sales_py"))
+        .select("geo_level", "product_level", *places, *products, "site_count", "sales_cy", "sales_py"))

@@ -12,8 +12,8 @@ from yoydash.config import ReportConfig
 from yoydash.functions.columns import activity_status, contains_text, share_qualifies
 from yoydash.operators import classify, compare, dimensions, periods
 from yoydash.plans import pipeline
-from yoydash.sources.sinks import (ensure_database, location_has_data, overwrite_partitions, publish_table,
-                                   register_table)
+from yoydash.sources.sinks import (ensure_database, location_has_data, materialize, overwrite_partitions,
+                                   publish_table, register_table, stage)
 from yoydash.sources.tables import Sources
 
 
@@ -118,3 +118,38 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
         publish_table(snaps, table, fmt, partition_by=("as_of",))
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col("as_of").isin(*dates))
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows of both tables with how often each has them (``rows_before``, ``rows_after``)."""
+    both = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    return both.groupBy(*before.columns).agg(F.count_if(~F.col("_new")).alias("rows_before"),
+                                             F.count_if("_new").alias("rows_after"))
+
+
+def refresh_change_log(sources: Sources, config: ReportConfig, previous: dt.date,
+                       database: str = "dashboard", fmt: str = "parquet") -> DataFrame:
+    """How many rows each dashboard table gains and loses between two report dates.
+
+    Both dates read the same sources. The rows themselves go to tables named
+    ``TABLE_changes``, marked ``added`` or ``removed`` in column ``change`` and
+    repeated as often as they came or went.
+    """
+    spark = sources.pos_sales.sparkSession
+    ensure_database(spark, database)
+    facts = [(c, *stage(pipeline.build_fact(sources, c), "fact")) for c in (config.with_as_of(previous), config)]
+    before, after = [pipeline.dashboard_tables(fact, sources, c) for c, fact, _ in facts]
+    counted = []
+    for name, table in before.items():
+        rows = materialize(changed_rows(table, after[name]))
+        gain = F.col("rows_after") - F.col("rows_before")
+        changes = (rows.where(gain != 0)
+                   .withColumn("change", F.when(gain > 0, "added").otherwise("removed"))
+                   .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs(gain)))))
+        publish_table(changes.select("change", *table.columns), pipeline.qualified(database, f"{name}_changes"), fmt)
+        totals = [F.coalesce(F.sum(value), F.lit(0).cast("long"))
+                  for value in ("rows_before", "rows_after", F.greatest(gain, F.lit(0)), F.greatest(-gain, F.lit(0)))]
+        counted.append((name, *rows.agg(*totals).first()))
+    for _, _, discard in facts:
+        discard()
+    return spark.createDataFrame(counted, "table_name string, rows_before long, rows_after long, added long, removed long")
