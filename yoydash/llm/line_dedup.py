@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yoydash.sources.sinks import materialize
+
 WINDOW = 3
 
 
@@ -36,9 +38,11 @@ def repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
                    F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW, F.lit(0)))).alias("at"))
                .select("dup_id", "at", F.xxhash64(*[F.get("hashes", F.col("at") + i) for i in range(WINDOW)]).alias("passage")))
     # The first occurrence needs only an aggregate that combines before the shuffle, however common a passage is.
-    first = (windows.groupBy(F.col("passage").alias("seen"))
-             .agg(F.count("*").alias("times"), F.min(F.struct("dup_id", "at")).alias("first"))
-             .where("times > 1").select("seen", "first"))
+    # It is written down, so that the join below reads two plain shuffles and Spark can split a common passage.
+    first = materialize(
+        windows.groupBy(F.col("passage").alias("seen"))
+        .agg(F.count("*").alias("times"), F.min(F.struct("dup_id", "at")).alias("first"))
+        .where("times > 1").select("seen", "first"))
     later = (windows.join(first, F.col("passage") == F.col("seen"))
              .where(F.struct("dup_id", "at") != F.col("first")))
     covered = F.flatten(F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + WINDOW - 1)))
