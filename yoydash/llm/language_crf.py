@@ -197,8 +197,13 @@ def train_languages(docs: DataFrame, learn: Column, per_language: int = 400, exc
     """
     draw = F.xxhash64("doc_id")
     at = F.pmod(draw, F.greatest(F.length("text") - excerpt, F.lit(1))).cast("int") + 1
-    ranked = (docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", "doc_id", F.substr("text", at, F.lit(excerpt)).alias("excerpt"), draw.alias("draw"))
+    usable = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = usable.groupBy(F.col("lang").alias("counted")).agg(F.count("*").alias("size"))
+    # The lowest draws win. Only those below a cut that about four times as many pass are ranked,
+    # so the task that ranks a language stays small however common the language is.
+    ranked = (usable.select("lang", "doc_id", F.substr("text", at, F.lit(excerpt)).alias("excerpt"), draw.alias("draw"))
+              .join(F.broadcast(sizes), F.col("lang") == F.col("counted"))  # one row a language, as in the model
+              .where((F.col("draw") / 2.0 ** 64 + 0.5) * F.col("size") < 4 * per_language)
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
               .where(F.col("n") <= per_language))
     texts: dict[str, list[list[str]]] = {}
