@@ -190,6 +190,14 @@ def test_passages_of_very_short_or_long_lines_go(spark):
     assert got == [shout, "", texts[2], "Nobody knows of part 0 of one long sentence, or so they say."]
 
 
+def test_passages_go_whatever_stands_around_them(spark):
+    sentences = "".join(f"{who} walked all the way along the river to the old mill and came back before it was dark. " for who in ("Anna", "Boris", "Clara"))
+    days = "".join(f"2020-01-{day}\n" for day in range(10, 31))
+    texts = [sentences.strip(), "Note.\n" + sentences + "So it was. More.", days, "2019-12-31\n" + days, "\n\n" + sentences + "So it was.\nLess."]
+    got = [r["text"] for r in remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "Note.\nSo it was. More.", days, "2019-12-31\n", "\n\nLess."]
+
+
 def test_vector_search_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(rng.normal(size=(400, 8)).round(1))]

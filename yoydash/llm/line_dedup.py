@@ -1,7 +1,7 @@
-"""Remove passages that repeat across documents, by windows of three lines.
+"""Remove passages that repeat across documents, by windows of three lines or more.
 
-Every three consecutive lines are hashed. A hash that occurs more than once is
-a repeated passage: its first occurrence stays, and the lines that later ones
+Every window of consecutive lines is hashed. A hash that occurs more than once
+is a repeated passage: its first occurrence stays, and the lines that later ones
 cover are removed. Windows overlap, so a long passage goes as a whole.
 """
 
@@ -14,29 +14,65 @@ from yoydash.sources.sinks import materialize
 
 WINDOW = 3
 
+#: A line ends at a line break or after punctuation, and owns the white space that follows. Group 1 is its wording.
+LINE = r"(?s)(?!\z)([^\r\n.!?,;:]*+.*?(?:(?=[\r\n]|\z)|[.!?,;:](?= )))\s*+"
 
-def split_lines(text: Column, min_line: int) -> Column:
-    """The lines of ``text``, which joined again give the whole text.
 
-    A line ends at a line break or after punctuation, once it has ``min_line``
-    characters. So a run of very short lines counts as one, and three lines
-    always hold enough text to be a passage.
+def split_lines(text: Column, group: int = 0) -> Column:
+    """The lines of ``text``, which joined again give the whole text; with ``group`` 1 only their wording.
+
+    Where a line ends depends on nothing before it, so a passage has the same
+    lines wherever it stands.
+    """
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(group))
+
+
+def count_words(line: Column) -> Column:
+    """Words by the spaces between them; at least one."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+
+
+def lines_needed(at: Column, min_words: int) -> Column:
+    """How many lines from ``at`` make a window: three, and as many more as ``min_words`` takes. Null if the text ends before."""
+    def words(i):
+        return F.coalesce(F.get("words", i), F.lit(0))
+
+    fewest = F.least(F.lit(WINDOW), F.size("words"))  # a shorter text is one window
+    # Every line has a word, so ``min_words`` lines are always enough.
+    counted = F.aggregate(
+        F.sequence(F.lit(0), F.lit(min_words - 1)), F.struct(F.lit(0).alias("lines"), F.lit(0).alias("total")),
+        lambda a, i: F.struct((a["lines"] + (a["total"] < min_words).cast("int")).alias("lines"), (a["total"] + words(at + i)).alias("total")),
+        lambda a: F.when(a["total"] >= min_words, F.greatest(fewest, a["lines"])))
+    needed = F.when(words(at) + words(at + 1) + words(at + 2) >= min_words, fewest).otherwise(counted)
+    return F.when(at + fewest <= F.size("words"), needed)
+
+
+def text_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """All windows: ``dup_id``, the first line ``at``, the number of lines ``size`` and the hash ``passage``.
+
+    A window starts at each line and one ends at each line, as short as they
+    can be, so that together they cover a passage up to both its ends.
     """
-    return F.regexp_extract_all(text, F.lit(rf"(?s).{{{min_line},}}?(?:\n|[.!?,;:] |\z)|.+\z"), F.lit(0))
+    lines = (docs.select(F.col("doc_id").alias("dup_id"), F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
+             .select("dup_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                     F.transform("lines", lambda line: count_words(line)).alias("words"))
+             .select("dup_id", "hashes", F.transform("words", lambda _, at: lines_needed(at, min_words)).alias("sizes")))
+    size, following = F.get("sizes", F.col("at")), F.get("sizes", F.col("at") + 1)
+    longest = F.greatest(size, F.coalesce(following, F.size("sizes") - F.col("at")))
+    hashes = [F.when(F.col("size") > i, F.get("hashes", F.col("at") + i)) for i in range(max(WINDOW, min_words))]
+    # Without a size there is no row. A filter that says so would be moved down and split the text once more for every line.
+    return (lines
+            .select("dup_id", "hashes", "sizes", F.explode(F.sequence(F.lit(0), F.greatest(F.size("sizes") - 1, F.lit(0)))).alias("at"))
+            .select("dup_id", "hashes", "at", F.explode(F.when(size.isNotNull(), F.sequence(size, longest))).alias("size"))
+            .select("dup_id", "at", "size", F.xxhash64("size", *hashes).alias("passage")))
 
 
-def repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Lines to remove: ``dup_id`` and ``covered``, the sorted line numbers from 0.
 
-    Texts too short for three lines of ``min_line`` characters say too little to
-    be a passage and never count as repeated.
+    Fewer than ``min_words`` words say too little to be a passage and never count as repeated.
     """
-    hashes = F.transform(split_lines(F.col("text"), min_line), lambda line: F.xxhash64(F.trim(line)))
-    windows = (docs.where(F.length("text") >= WINDOW * min_line)
-               .select(F.col("doc_id").alias("dup_id"), hashes.alias("hashes"))
-               .select("dup_id", "hashes", F.explode(
-                   F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW, F.lit(0)))).alias("at"))
-               .select("dup_id", "at", F.xxhash64(*[F.get("hashes", F.col("at") + i) for i in range(WINDOW)]).alias("passage")))
+    windows = text_windows(docs, min_words)
     # The first occurrence needs only an aggregate that combines before the shuffle, however common a passage is.
     # It is written down, so that the join below reads two plain shuffles and Spark can split a common passage.
     first = materialize(
@@ -45,11 +81,11 @@ def repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
         .where("times > 1").select("seen", "first"))
     later = (windows.join(first, F.col("passage") == F.col("seen"))
              .where(F.struct("dup_id", "at") != F.col("first")))
-    covered = F.flatten(F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + WINDOW - 1)))
+    covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")), lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
     return later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the number of ``removed_lines``.
 
     "First" goes by ``doc_id``, then by place in the text. Each distinct line
@@ -59,10 +95,10 @@ def remove_repeated_lines(docs: DataFrame, min_line: int = 15) -> DataFrame:
     unchanged, and so are the other columns, but for ``n_chars``, which follows
     the text. Rows that share a ``doc_id`` are read as one document.
     """
-    repeats = repeated_lines(docs, min_line)
+    repeats = repeated_lines(docs, min_words)
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id") == F.col("dup_id"), "left")
-    lines = split_lines(F.col("row.text"), min_line)
+    lines = split_lines(F.col("row.text"))
     kept = F.filter(lines, lambda line, i: ~F.array_contains("covered", i))
     cut = joined.select("row", F.when(F.col("covered").isNotNull(), F.array_join(kept, "")).alias("new_text"),
                         F.when(F.col("covered").isNotNull(), F.size(lines) - F.size(kept)).alias("removed"))
