@@ -198,6 +198,14 @@ def test_passages_go_whatever_stands_around_them(spark):
     assert got == [texts[0], "Note.\nSo it was. More.", days, "2019-12-31\n", "\n\nLess."]
 
 
+def test_shared_phrases_stay(spark):
+    phrase = "On the other hand, as I said before, for that reason, "
+    chinese = "河水在夜里涨了起来\n到了早晨下面的路不见了\n没有人听见它是怎么走的\n大家都很吃惊\n"
+    texts = [phrase + "we left early.", "They came home. " + phrase + "they stayed there.", "So be it. " + phrase, chinese, "第二天\n" + chinese]
+    got = [r["text"] for r in remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == texts[:4] + ["第二天\n"]
+
+
 def test_vector_search_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(rng.normal(size=(400, 8)).round(1))]

@@ -14,6 +14,13 @@ from yoydash.sources.sinks import materialize
 
 WINDOW = 3
 
+#: Words a passage has at least. Ordinary phrases, which many texts share by chance, are shorter. A copied stretch of 50
+#: words mostly has this many in whole lines, even if it begins and ends within a line.
+MIN_WORDS = 15
+
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
+
 #: A line ends at a line break or after punctuation, and owns the white space that follows. Group 1 is its wording.
 LINE = r"(?s)(?!\z)([^\r\n.!?,;:]*+.*?(?:(?=[\r\n]|\z)|[.!?,;:](?= )))\s*+"
 
@@ -28,8 +35,10 @@ def split_lines(text: Column, group: int = 0) -> Column:
 
 
 def count_words(line: Column) -> Column:
-    """Words by the spaces between them; at least one."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    """Words by the spaces between them, or one for two letters of a script without spaces; at least one."""
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" ")))
+    unspaced = F.when(line.rlike(UNSPACED), F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int")).otherwise(0)
+    return spaces + F.greatest(unspaced, F.lit(1))
 
 
 def lines_needed(at: Column, min_words: int) -> Column:
@@ -67,7 +76,7 @@ def text_windows(docs: DataFrame, min_words: int) -> DataFrame:
             .select("dup_id", "at", "size", F.xxhash64("size", *hashes).alias("passage")))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to remove: ``dup_id`` and ``covered``, the sorted line numbers from 0.
 
     Fewer than ``min_words`` words say too little to be a passage and never count as repeated.
@@ -85,7 +94,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     return later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the number of ``removed_lines``.
 
     "First" goes by ``doc_id``, then by place in the text. Each distinct line
