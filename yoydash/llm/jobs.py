@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from yoydash.llm.knn_join import top_inner_products
 from yoydash.llm.language_crf import predict_languages, train_languages
 from yoydash.llm.language_model import score_texts
+from yoydash.llm.lexical_search import rank_documents
 from yoydash.llm.line_dedup import remove_repeated_lines
 from yoydash.llm.mixing import mix_sources
 from yoydash.llm.packing import pack_documents
+from yoydash.llm.piece_tokens import decode_ids, encode_texts
 from yoydash.llm.simhash import near_duplicates
 from yoydash.llm.url_filter import UrlRule, judge_urls
 from yoydash.sources.tables import read_table
@@ -78,3 +80,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training mix takes from each document."""
     return mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find leaked test material."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded again, to compare tokenized copies of a corpus."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
