@@ -17,6 +17,7 @@ from yoydash.llm.packing import pack_documents
 from yoydash.llm.piece_tokens import decode_ids, encode_texts
 from yoydash.llm.simhash import near_duplicates
 from yoydash.llm.url_filter import UrlRule, judge_urls
+from yoydash.llm.whitening import whiten
 from yoydash.sources.tables import read_table
 
 #: Path rules of the crawl: a host with its subdomains and the start of the path.
@@ -94,3 +95,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def white_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of all embeddings along their first four principal components, with unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"))
