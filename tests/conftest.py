@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("pos_sales", "site_info", "site_fixture", "brand_mapping", "calendar_date",
-          "fiscal_week", "fiscal_period", "site_calendar")
+          "fiscal_week", "fiscal_period", "site_calendar", "site_change", "weekly_ledger")
 
 
 def data_root() -> str:

@@ -57,3 +57,18 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]
                           F.struct(*[F.col(c) for c in payload]).alias("_row")))
     return (df.groupBy(*keys).agg(best.alias("_best"))
             .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]))
+
+
+def least_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> Column:
+    """Struct whose minimum is the row that wins ``order``, in which ascending strings are allowed.
+
+    Nulls rank as in :func:`preference_key`.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fields: list[Column] = []
+    for i, (name, direction) in enumerate(order):
+        if direction == "desc":
+            fields += [F.col(name).isNull().alias(f"n{i}"), _reversed(F.col(name), types[name]).alias(f"k{i}")]
+        else:
+            fields.append(F.col(name).alias(f"k{i}"))
+    return F.struct(*fields)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import brand_key as key_of_brand
 from yoydash.functions.columns import clean_brand, item_upc_desc
-from yoydash.operators import classify, compare, dimensions, effects, enrich, periods, quality, reports, similar_names
-from yoydash.plans import history, ingest, pipeline
+from yoydash.operators import (classify, compare, dimensions, drivers, effects, enrich, levels, neighbours, periods, promotions,
+                               quality, ranges, reports, similar_names)
+from yoydash.plans import history, ingest, pipeline, site_history
 from yoydash.sources.sinks import ensure_database, materialize, publish_table
 from yoydash.sources.tables import read_sources, read_table
 from yoydash.streaming import sales_streams as ss
@@ -544,3 +545,53 @@ def market_range_breadth(spark: SparkSession, base_dir: str, config: ReportConfi
     w = pipeline.windows_for(config)
     scoped = pipeline.scoped_sales(_sources(spark, base_dir), config, w.cy_start, w.cy_end)
     return reports.market_range_breadth(reports.product_sketches(scoped))
+
+
+def dim_site_history(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                     tables: site_history.HistoryTables = site_history.HistoryTables()) -> DataFrame:
+    """Dated versions of every site's attributes, written anew from all notices."""
+    site_history.start_history(read_table(spark, base_dir, "site_change"), tables)
+    return site_history.publish_history(neighbours.site_activity(weekly_comparison(spark, base_dir, config)), tables)
+
+
+def growth_drivers(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Combinations of market, product and promotion attributes that moved each category's sales most."""
+    return drivers.growth_drivers(weekly_comparison(spark, base_dir, config))
+
+
+def nearest_comparable_sites(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Every site beside its five nearest sites that traded in both years."""
+    return neighbours.nearest_comparable_sites(neighbours.site_activity(weekly_comparison(spark, base_dir, config)))
+
+
+def _current_sales(spark: SparkSession, base_dir: str, config: ReportConfig) -> DataFrame:
+    return _scoped_window(spark, base_dir, config, True)[0]
+
+
+def promotion_overlaps(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Periods in which several promotions ran for one product at one site."""
+    return promotions.promotion_overlaps(_current_sales(spark, base_dir, config))
+
+
+def price_response(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Percent by which units change with one percent more price, per category."""
+    return promotions.price_response(_current_sales(spark, base_dir, config))
+
+
+def site_level_shifts(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Sites whose booked sales moved to a lasting new level, with the week of the change."""
+    return levels.site_level_shifts(read_table(spark, base_dir, "weekly_ledger"), pipeline.windows_for(config).end)
+
+
+def market_range_changes(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                         table: str = "dashboard.market_range_sketches") -> DataFrame:
+    """Products that each market kept, dropped and added, from stored sketches per market, category and year."""
+    ensure_database(spark, table.rpartition(".")[0])
+    sketches = ranges.range_sketches(pipeline.scoped_sales(_sources(spark, base_dir), config), pipeline.windows_for(config))
+    return ranges.range_changes(publish_table(sketches, table), "market")
+
+
+def report_change_explained(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                            previous: dt.date | None = None) -> DataFrame:
+    """Why each week's sales differ from those of the report a week earlier."""
+    return quality.report_change_explained(_sources(spark, base_dir).pos_sales, config, previous or config.as_of - dt.timedelta(days=7))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.joins import bounded_broadcast
-from yoydash.functions.ordering import pick_one
+from yoydash.functions.ordering import least_key, pick_one
 from yoydash.functions.windows import ReportWindows
 from yoydash.operators import periods
 from yoydash.sources.tables import Sources
@@ -283,3 +285,33 @@ def bridge_consistency_check(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """Fact site-week-categories missing from the bridge; empty unless the bridge is broken."""
     keys = ["site_number", "week_end_date", "unified_category"]
     return fact.select(*keys).distinct().join(bridge.select(*keys), keys, "left_anti")
+
+
+def report_change_explained(sales: DataFrame, config: ReportConfig, previous: dt.date) -> DataFrame:
+    """Why weekly sales differ between two report dates: new days, late deliveries or restated lines.
+
+    A report date knows the lines loaded by then, and uses the current version
+    of each. Both versions come out of one aggregate by sale line.
+    """
+    loaded = F.to_date("loaded_at")
+    order = (*LATEST_VERSION_ORDER, ("week_end_date", "asc"), ("unified_category", "asc"))
+    row = F.struct(least_key(sales, order).alias("_order"), "week_end_date", "unified_category", "business_date", "sales_usd")
+    known = lambda date: F.min(F.when(loaded <= F.lit(date), row))
+    lines = (sales.where(loaded <= F.lit(max(previous, config.as_of))).groupBy("sale_line_id")
+             .agg(known(previous).alias("before"), known(config.as_of).alias("after")))
+    amount = lambda condition: F.when(condition, F.col("after.sales_usd"))
+    unseen, traded = F.col("before").isNull(), F.col("after.business_date") >= F.lit(previous)
+    nothing = F.lit(None).cast("decimal(18,2)")
+
+    def part(side: str, before, after, new, late):
+        return F.when(F.col(side).isNotNull(), F.struct(
+            F.col(f"{side}.week_end_date").alias("week_end_date"), F.col(f"{side}.unified_category").alias("unified_category"),
+            before.alias("sales_before"), after.alias("sales_after"), new.alias("new_sales"), late.alias("late_sales")))
+
+    parts = F.array_compact(F.array(part("before", F.col("before.sales_usd"), nothing, nothing, nothing),
+                                    part("after", nothing, F.col("after.sales_usd"), amount(unseen & traded), amount(unseen & ~traded))))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c)
+    columns = ("sales_before", "sales_after", "new_sales", "late_sales")
+    return (lines.select(F.explode(parts).alias("p")).select("p.*").where(F.col("unified_category").isin(*config.categories))
+            .groupBy("week_end_date", "unified_category").agg(*[total(c) for c in columns])
+            .withColumn("restated_sales", F.expr("sales_after - sales_before - new_sales - late_sales").cast("decimal(28,2)")))

@@ -12,8 +12,8 @@ from yoydash.config import ReportConfig
 from yoydash.functions.columns import activity_status, contains_text, share_qualifies
 from yoydash.operators import classify, compare, dimensions, periods
 from yoydash.plans import pipeline
-from yoydash.sources.sinks import (ensure_database, location_has_data, materialize, overwrite_partitions,
-                                   publish_table, register_table, stage)
+from yoydash.sources.sinks import (ensure_database, location_has_data, materialize, publish_table, register_table,
+                                   replace_partitions, stage)
 from yoydash.sources.tables import Sources
 
 
@@ -94,7 +94,7 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
     (report date, year) pairs it counts in, and the comparison, status, fact and
     site dimension carry ``as_of`` as an extra key. Only the partitions of the
     given dates are replaced, so re-running one date leaves the others as they
-    were.
+    were, and a date without sales ends up without rows.
     """
     spark = sources.pos_sales.sparkSession
     if "." in table:
@@ -113,7 +113,7 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
     if not spark.catalog.tableExists(table) and location_has_data(spark, table):
         register_table(spark, table, fmt, ("as_of",))
     if spark.catalog.tableExists(table):
-        overwrite_partitions(snaps, table)
+        replace_partitions(snaps, table, "as_of", dates)
     else:
         publish_table(snaps, table, fmt, partition_by=("as_of",))
     spark.catalog.refreshTable(table)

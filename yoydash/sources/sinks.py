@@ -37,8 +37,7 @@ def current_version(spark: SparkSession, name: str) -> str | None:
         return None
     versions = sorted((f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith(VERSION)),
                       key=lambda v: v.getName(), reverse=True)
-    done = (v for v in versions if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))
-            or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_delta_log")))
+    done = (v for v in versions if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
     return next((v.toString() for v in done), None)
 
 
@@ -61,6 +60,33 @@ def register_table(spark: SparkSession, name: str, fmt: str = "parquet",
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+#: Folders of the versions that this process wrote, by table and oldest first.
+_written: dict[str, list[str]] = {}
+
+#: Versions of a table that stay on disk for readers that have begun.
+KEPT_VERSIONS = 2
+
+
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _point_to(spark: SparkSession, name: str, folder: str, fmt: str, partition_by: tuple[str, ...]) -> None:
+    """Move the catalog entry of ``name`` to the data in ``folder``."""
+    if spark.catalog.tableExists(name):
+        known = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        same_kind = known.get("Type") == "EXTERNAL" and known.get("Provider", "").lower() == fmt
+        if same_kind and not partition_by and "# Partition Information" not in known \
+                and spark.table(name).schema == spark.read.format(fmt).load(folder).schema:
+            # One change of the entry: no reader finds the table missing.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    register_table(spark, name, fmt, partition_by)
+
+
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace a table's data and schema with ``df`` and return the table.
@@ -68,19 +94,33 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
     Every version has a folder of its own in the session's warehouse, and the
     catalog entry moves to the new one once it is complete. A write that stops
     midway leaves the old version as it was, nothing of it survives a full
-    replacement, and ``df`` may read from the table it replaces. Earlier
-    versions stay until the warehouse is cleaned.
+    replacement, and ``df`` may read from the table it replaces. The entry moves
+    in one step; only if the columns change, or the table has partitions, it is
+    made anew, and the table is missing for a moment.
+
+    The version before stays for readers that have begun. Older ones are deleted
+    if this process wrote them, so a job that publishes again and again needs no
+    more disk; those of earlier runs stay until the warehouse is cleaned. Delta
+    tables keep their own history and are replaced in place.
     """
     spark = df.sparkSession
     if partition_by:
         # Group rows of a partition value into few files; AQE splits values too large for one task.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{table_location(spark, name)}/{VERSION}{time.time_ns():020d}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    register_table(spark, name, fmt, partition_by)
+    if fmt == "delta":
+        writer.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
+        return spark.table(name)
+    location = table_location(spark, name)
+    folder = f"{location}/{VERSION}{time.time_ns():020d}"
+    writer.mode("errorifexists").save(folder)
+    _point_to(spark, name, folder, fmt, partition_by)
+    written = _written.setdefault(location, [])
+    written.append(folder)
+    while len(written) > KEPT_VERSIONS:
+        _delete_folder(spark, written.pop(0))
     return spark.table(name)
 
 
@@ -114,8 +154,7 @@ def stage(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
     df.write.parquet(folder)
 
     def discard() -> None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _delete_folder(spark, folder)
 
     return spark.read.parquet(folder), discard
 
@@ -147,3 +186,19 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     finally:
         spark.conf.set(key, before)
     spark.catalog.refreshTable(table)
+
+
+def replace_partitions(df: DataFrame, table: str, column: str, values: list) -> None:
+    """Replace the partitions of ``table`` with these ``values`` of ``column``; those without rows in ``df`` become empty."""
+    spark = df.sparkSession
+    fresh, discard = stage(df, "partitions")
+    try:
+        overwrite_partitions(fresh, table)
+        found = {r[0] for r in fresh.select(column).distinct().collect()}
+        others = ", ".join(f"CAST(NULL AS {kind})" for c, kind in spark.table(table).dtypes if c != column)
+        for value in values:
+            if value not in found:
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{value}') SELECT {others} WHERE false")
+        spark.catalog.refreshTable(table)
+    finally:
+        discard()

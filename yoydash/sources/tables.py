@@ -59,6 +59,8 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "fiscal_period": ("fiscal_period_key", "fiscal_year_key"),
     "brand_mapping": ("brand_desc", "country", "category", "brand_group"),
     "site_calendar": ("site_number", "from_date", "to_date", "status"),
+    "site_change": ("site_number", "effective_date", "business_unit", "region", "market", "received_at"),
+    "weekly_ledger": ("site_number", "week_end_date", "sales_usd"),
     "site_fixture": ("site_number", "wine_fixture", "pb_rack", "breezer_cooler", "standing_cooler",
                      "fixture_group"),
 }
