@@ -34,25 +34,27 @@ def split_lines(text: Column, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(group))
 
 
-def count_words(line: Column) -> Column:
-    """Words by the spaces between them, or one for two letters of a script without spaces; at least one."""
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    unspaced = F.when(line.rlike(UNSPACED), F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int")).otherwise(0)
-    return spaces + F.greatest(unspaced, F.lit(1))
+def count_words(lines: Column, text: Column) -> Column:
+    """Words of each line by the spaces between them, or one for two letters of a script without spaces; at least one."""
+    def spaces(line):
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+
+    def unspaced(line):
+        return F.greatest(F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int"), F.lit(1))
+
+    # Most texts have no such letters, which one look at the whole text tells.
+    return (F.when(text.rlike(UNSPACED), F.transform(lines, lambda line: spaces(line) + unspaced(line)))
+            .otherwise(F.transform(lines, lambda line: spaces(line) + 1)))
 
 
 def lines_needed(at: Column, min_words: int) -> Column:
     """How many lines from ``at`` make a window: three, and as many more as ``min_words`` takes. Null if the text ends before."""
-    def words(i):
-        return F.coalesce(F.get("words", i), F.lit(0))
-
+    words = [F.coalesce(F.get("words", at + i), F.lit(0)) for i in range(max(min_words, WINDOW))]
     fewest = F.least(F.lit(WINDOW), F.size("words"))  # a shorter text is one window
+    needed = F.when(sum(words[1:WINDOW], words[0]) >= min_words, fewest)
     # Every line has a word, so ``min_words`` lines are always enough.
-    counted = F.aggregate(
-        F.sequence(F.lit(0), F.lit(min_words - 1)), F.struct(F.lit(0).alias("lines"), F.lit(0).alias("total")),
-        lambda a, i: F.struct((a["lines"] + (a["total"] < min_words).cast("int")).alias("lines"), (a["total"] + words(at + i)).alias("total")),
-        lambda a: F.when(a["total"] >= min_words, F.greatest(fewest, a["lines"])))
-    needed = F.when(words(at) + words(at + 1) + words(at + 2) >= min_words, fewest).otherwise(counted)
+    for lines in range(WINDOW + 1, min_words + 1):
+        needed = needed.when(sum(words[1:lines], words[0]) >= min_words, lines)
     return F.when(at + fewest <= F.size("words"), needed)
 
 
@@ -62,9 +64,9 @@ def text_windows(docs: DataFrame, min_words: int) -> DataFrame:
     A window starts at each line and one ends at each line, as short as they
     can be, so that together they cover a passage up to both its ends.
     """
-    lines = (docs.select(F.col("doc_id").alias("dup_id"), F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
+    lines = (docs.select(F.col("doc_id").alias("dup_id"), "text", F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
              .select("dup_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-                     F.transform("lines", lambda line: count_words(line)).alias("words"))
+                     count_words(F.col("lines"), F.col("text")).alias("words"))
              .select("dup_id", "hashes", F.transform("words", lambda _, at: lines_needed(at, min_words)).alias("sizes")))
     size, following = F.get("sizes", F.col("at")), F.get("sizes", F.col("at") + 1)
     longest = F.greatest(size, F.coalesce(following, F.size("sizes") - F.col("at")))
@@ -81,15 +83,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Fewer than ``min_words`` words say too little to be a passage and never count as repeated.
     """
+    # Counting needs nothing but the hashes, and combines before the shuffle, however common a passage is. What the
+    # joins read is written down, so that they read plain shuffles and Spark can split a common passage.
     windows = text_windows(docs, min_words)
-    # The first occurrence needs only an aggregate that combines before the shuffle, however common a passage is.
-    # It is written down, so that the join below reads two plain shuffles and Spark can split a common passage.
-    first = materialize(
-        windows.groupBy(F.col("passage").alias("seen"))
-        .agg(F.count("*").alias("times"), F.min(F.struct("dup_id", "at")).alias("first"))
-        .where("times > 1").select("seen", "first"))
-    later = (windows.join(first, F.col("passage") == F.col("seen"))
-             .where(F.struct("dup_id", "at") != F.col("first")))
+    repeated = materialize(windows.groupBy("passage").count().where("count > 1").select("passage"))
+    held = materialize(windows.join(repeated, "passage", "left_semi"))
+    first = materialize(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")))
+    later = held.join(first, "passage").where(F.struct("dup_id", "at") != F.col("first"))
     covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")), lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
     return later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered"))
 
@@ -107,10 +107,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     repeats = repeated_lines(docs, min_words)
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id") == F.col("dup_id"), "left")
-    lines = split_lines(F.col("row.text"))
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("covered", i))
-    cut = joined.select("row", F.when(F.col("covered").isNotNull(), F.array_join(kept, "")).alias("new_text"),
-                        F.when(F.col("covered").isNotNull(), F.size(lines) - F.size(kept)).alias("removed"))
+
+    def without_covered(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "")
+
+    # An array of one makes the lines a variable, so that the text is split once.
+    new_text = F.transform(F.array(split_lines(F.col("row.text"))), without_covered)[0]
+    cut = joined.select("row", F.when(F.col("covered").isNotNull(), new_text).alias("new_text"), F.size("covered").alias("removed"))
     changed = {"text": F.coalesce("new_text", "row.text"), "n_chars": F.coalesce(F.length("new_text").cast("long"), "row.n_chars")} \
         if "n_chars" in docs.columns else {"text": F.coalesce("new_text", "row.text")}
     return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
