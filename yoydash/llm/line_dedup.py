@@ -58,20 +58,23 @@ def lines_needed(at: Column, min_words: int) -> Column:
     return F.when(at + fewest <= F.size("words"), needed)
 
 
-def text_windows(docs: DataFrame, min_words: int) -> DataFrame:
+def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """``dup_id`` with the ``hashes`` of its lines and the ``sizes`` of the windows that start at them."""
+    return (docs.select(F.col("doc_id").alias("dup_id"), "text", F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
+            .select("dup_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                    count_words(F.col("lines"), F.col("text")).alias("words"))
+            .select("dup_id", "hashes", F.transform("words", lambda _, at: lines_needed(at, min_words).cast("short")).alias("sizes")))
+
+
+def line_windows(lines: DataFrame, min_words: int) -> DataFrame:
     """All windows: ``dup_id``, the first line ``at``, the number of lines ``size`` and the hash ``passage``.
 
     A window starts at each line and one ends at each line, as short as they
     can be, so that together they cover a passage up to both its ends.
     """
-    lines = (docs.select(F.col("doc_id").alias("dup_id"), "text", F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
-             .select("dup_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-                     count_words(F.col("lines"), F.col("text")).alias("words"))
-             .select("dup_id", "hashes", F.transform("words", lambda _, at: lines_needed(at, min_words)).alias("sizes")))
-    size, following = F.get("sizes", F.col("at")), F.get("sizes", F.col("at") + 1)
+    size, following = F.get("sizes", F.col("at")).cast("int"), F.get("sizes", F.col("at") + 1).cast("int")
     longest = F.greatest(size, F.coalesce(following, F.size("sizes") - F.col("at")))
     hashes = [F.when(F.col("size") > i, F.get("hashes", F.col("at") + i)) for i in range(max(WINDOW, min_words))]
-    # Without a size there is no row. A filter that says so would be moved down and split the text once more for every line.
     return (lines
             .select("dup_id", "hashes", "sizes", F.explode(F.sequence(F.lit(0), F.greatest(F.size("sizes") - 1, F.lit(0)))).alias("at"))
             .select("dup_id", "hashes", "at", F.explode(F.when(size.isNotNull(), F.sequence(size, longest))).alias("size"))
@@ -83,9 +86,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Fewer than ``min_words`` words say too little to be a passage and never count as repeated.
     """
-    # Counting needs nothing but the hashes, and combines before the shuffle, however common a passage is. What the
-    # joins read is written down, so that they read plain shuffles and Spark can split a common passage.
-    windows = text_windows(docs, min_words)
+    # Texts are split once. Counting needs nothing but the hashes, and combines before the shuffle, however common a
+    # passage is. What the joins read is written down, so that they read plain shuffles and Spark can split a common passage.
+    windows = line_windows(materialize(hashed_lines(docs, min_words)), min_words)
     repeated = materialize(windows.groupBy("passage").count().where("count > 1").select("passage"))
     held = materialize(windows.join(repeated, "passage", "left_semi"))
     first = materialize(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")))
