@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yoydash.sources.sinks import materialize
+from yoydash.sources.sinks import materialize, stage
 
 WINDOW = 3
 
@@ -88,9 +88,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     # Texts are split once. Counting needs nothing but the hashes, and combines before the shuffle, however common a
     # passage is. What the joins read is written down, so that they read plain shuffles and Spark can split a common passage.
-    windows = line_windows(materialize(hashed_lines(docs, min_words)), min_words)
-    repeated = materialize(windows.groupBy("passage").count().where("count > 1").select("passage"))
-    held = materialize(windows.join(repeated, "passage", "left_semi"))
+    lines, discard_lines = stage(hashed_lines(docs, min_words), "lines")
+    try:
+        windows = line_windows(lines, min_words)
+        repeated = materialize(windows.groupBy("passage").count().where("count > 1").select("passage"))
+        held = materialize(windows.join(repeated, "passage", "left_semi"))
+    finally:
+        discard_lines()
     first = materialize(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")))
     later = held.join(first, "passage").where(F.struct("dup_id", "at") != F.col("first"))
     covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")), lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
