@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -147,11 +148,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set one option of the session and restore it afterwards."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
-    """Write ``df`` once under the checkpoint root; returns the copy and a function that deletes its files."""
+    """Write ``df`` once under the checkpoint root; returns the copy and a function that deletes its files.
+
+    Nothing reads the shuffles behind ``df`` again, so executors delete their
+    files as soon as the copy is complete.
+    """
     spark = df.sparkSession
     folder = scratch_path(spark, label)
-    df.write.parquet(folder)
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(folder)
 
     def discard() -> None:
         _delete_folder(spark, folder)
@@ -178,13 +195,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*cols).write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, before)
     spark.catalog.refreshTable(table)
 
 
