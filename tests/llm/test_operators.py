@@ -206,6 +206,35 @@ def test_shared_phrases_stay(spark):
     assert got == texts[:4] + ["第二天\n"]
 
 
+def test_repeated_lines_against_a_plain_window_search(spark):
+    rng = np.random.default_rng(8)
+    known = [" ".join(f"w{n}" for n in rng.integers(0, 40, words)) + ". " for words in rng.integers(1, 12, 60)]
+    docs = []
+    for _ in range(80):
+        parts = [known[start:start + length] for start, length in zip(rng.integers(0, 60, 3), rng.integers(0, 9, 3))]
+        docs.append([line for part in parts for line in part])
+    words = [[line.count(" ") for line in lines] for lines in docs]
+
+    def needed(doc, at):
+        left = words[doc][at:]
+        fewest = min(3, len(docs[doc]))
+        return next((n for n in range(fewest, len(left) + 1) if sum(left[:n]) >= 15), None)
+
+    seen, covered = set(), set()
+    for doc, lines in enumerate(docs):
+        for at in range(len(lines)):
+            if size := needed(doc, at):
+                # Longer windows, up to where the next one ends, cover a passage's last lines.
+                last = needed(doc, at + 1) if at + 1 < len(lines) else None
+                for n in range(size, max(size, last or len(lines) - at) + 1):
+                    window = tuple(lines[at:at + n])
+                    covered |= {(doc, i) for i in range(at, at + n)} if window in seen else set()
+                    seen.add(window)
+    want = ["".join(line for i, line in enumerate(lines) if (doc, i) not in covered) for doc, lines in enumerate(docs)]
+    got = [r["text"] for r in remove_repeated_lines(frame(spark, ["".join(lines) for lines in docs])).orderBy("doc_id").collect()]
+    assert len(covered) > 50 and got == want
+
+
 def test_vector_search_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(rng.normal(size=(400, 8)).round(1))]

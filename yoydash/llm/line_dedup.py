@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yoydash.sources.sinks import materialize, stage
+from yoydash.sources.sinks import stage
 
 WINDOW = 3
 
@@ -87,18 +87,26 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Fewer than ``min_words`` words say too little to be a passage and never count as repeated.
     """
     # Texts are split once. Counting needs nothing but the hashes, and combines before the shuffle, however common a
-    # passage is. What the joins read is written down, so that they read plain shuffles and Spark can split a common passage.
-    lines, discard_lines = stage(hashed_lines(docs, min_words), "lines")
+    # passage is. Each step is written down: the next one reads plain files, so that Spark can split a common passage,
+    # and the shuffles of all windows are gone from the disks before those of the texts begin.
+    steps = []
+
+    def written(step: DataFrame, label: str) -> DataFrame:
+        copy, discard = stage(step, label)
+        steps.append(discard)
+        return copy
+
     try:
-        windows = line_windows(lines, min_words)
-        repeated = materialize(windows.groupBy("passage").count().where("count > 1").select("passage"))
-        held = materialize(windows.join(repeated, "passage", "left_semi"))
+        windows = line_windows(written(hashed_lines(docs, min_words), "lines"), min_words)
+        repeated = written(windows.groupBy("passage").count().where("count > 1").select("passage"), "repeated")
+        held = written(windows.join(repeated, "passage", "left_semi"), "held")
+        first = written(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")), "first")
+        later = held.join(first, "passage").where(F.struct("dup_id", "at") != F.col("first"))
+        covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")), lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
+        return stage(later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered")), "covered")[0]
     finally:
-        discard_lines()
-    first = materialize(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")))
-    later = held.join(first, "passage").where(F.struct("dup_id", "at") != F.col("first"))
-    covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")), lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
-    return later.groupBy("dup_id").agg(F.array_sort(F.array_distinct(covered)).alias("covered"))
+        for discard in steps:
+            discard()
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
