@@ -42,28 +42,40 @@ def count_words(lines: Column, text: Column) -> Column:
     def unspaced(line):
         return F.greatest(F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int"), F.lit(1))
 
-    # Most texts have no such letters, which one look at the whole text tells.
-    return (F.when(text.rlike(UNSPACED), F.transform(lines, lambda line: spaces(line) + unspaced(line)))
+    # Most texts have no such letters, which one look at the whole text tells, or its length if it is plain ASCII.
+    return (F.when((F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED), F.transform(lines, lambda line: spaces(line) + unspaced(line)))
             .otherwise(F.transform(lines, lambda line: spaces(line) + 1)))
 
 
-def lines_needed(at: Column, min_words: int) -> Column:
-    """How many lines from ``at`` make a window: three, and as many more as ``min_words`` takes. Null if the text ends before."""
-    words = [F.coalesce(F.get("words", at + i), F.lit(0)) for i in range(max(min_words, WINDOW))]
-    fewest = F.least(F.lit(WINDOW), F.size("words"))  # a shorter text is one window
-    needed = F.when(sum(words[1:WINDOW], words[0]) >= min_words, fewest)
-    # Every line has a word, so ``min_words`` lines are always enough.
-    for lines in range(WINDOW + 1, min_words + 1):
-        needed = needed.when(sum(words[1:lines], words[0]) >= min_words, lines)
-    return F.when(at + fewest <= F.size("words"), needed)
+def with_window_sizes(lines: DataFrame, min_words: int) -> DataFrame:
+    """One row per line, its number in ``at``: how many lines make a window from it (``shortest``) and from the next line (``next``).
 
-
-def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``dup_id`` with the ``hashes`` of its lines and the ``sizes`` of the windows that start at them."""
+    A window has three lines, and as many more as ``min_words`` takes; a text
+    of fewer lines is one window. The sizes are null if the text ends before.
+    """
+    keep, at, length = ["dup_id", "hashes", "words", "at"], F.col("at"), F.size("words")
+    word = lambda i: F.coalesce(F.get("words", at + i), F.lit(0))
+    # Not ``explode``: Spark would split the texts once more to filter out those without lines.
+    rows = (lines.select(*keep[:3], F.explode_outer(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)))).alias("at"))
+            .select(*keep, word(0).alias("first"), sum((word(i) for i in range(1, WINDOW)), word(0)).alias("total"),
+                    F.lit(WINDOW).alias("shortest"), F.lit(WINDOW).alias("next")))
+    # One small step for each further line: Java compiles those, but not one long expression. Every line has a word, so
+    # ``min_words`` lines are always enough.
+    most = max(WINDOW, min_words)
+    for taken in range(WINDOW, most):
+        longer = F.col("total") + word(taken)
+        rows = rows.select(*keep, "first", longer.alias("total"), (F.col("shortest") + (F.col("total") < min_words).cast("int")).alias("shortest"),
+                           (F.col("next") + (longer - F.col("first") < min_words).cast("int")).alias("next"))
+    fits = lambda start, words: (start + F.least(F.lit(WINDOW), length) <= length) & (words >= min_words)
+    return rows.select("dup_id", "hashes", "at", F.when(fits(at, F.col("total")), F.least("shortest", length)).alias("shortest"),
+                       F.when(fits(at + 1, F.col("total") + word(most) - F.col("first")), F.col("next")).otherwise(length - at).alias("next"))
+
+
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """``dup_id`` with the ``hashes`` of its lines and the number of their ``words``."""
     return (docs.select(F.col("doc_id").alias("dup_id"), "text", F.transform(split_lines(F.col("text"), 1), lambda line: F.trim(line)).alias("lines"))
             .select("dup_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-                    count_words(F.col("lines"), F.col("text")).alias("words"))
-            .select("dup_id", "hashes", F.transform("words", lambda _, at: lines_needed(at, min_words).cast("short")).alias("sizes")))
+                    count_words(F.col("lines"), F.col("text")).alias("words")))
 
 
 def line_windows(lines: DataFrame, min_words: int) -> DataFrame:
@@ -72,12 +84,11 @@ def line_windows(lines: DataFrame, min_words: int) -> DataFrame:
     A window starts at each line and one ends at each line, as short as they
     can be, so that together they cover a passage up to both its ends.
     """
-    size, following = F.get("sizes", F.col("at")).cast("int"), F.get("sizes", F.col("at") + 1).cast("int")
-    longest = F.greatest(size, F.coalesce(following, F.size("sizes") - F.col("at")))
     hashes = [F.when(F.col("size") > i, F.get("hashes", F.col("at") + i)) for i in range(max(WINDOW, min_words))]
-    return (lines
-            .select("dup_id", "hashes", "sizes", F.explode(F.sequence(F.lit(0), F.greatest(F.size("sizes") - 1, F.lit(0)))).alias("at"))
-            .select("dup_id", "hashes", "at", F.explode(F.when(size.isNotNull(), F.sequence(size, longest))).alias("size"))
+    # An outer explode for the same reason as above.
+    return (with_window_sizes(lines, min_words)
+            .select("dup_id", "hashes", "at", F.explode_outer(F.sequence("shortest", F.greatest("shortest", "next"))).alias("size"))
+            .where("size IS NOT NULL")
             .select("dup_id", "at", "size", F.xxhash64("size", *hashes).alias("passage")))
 
 
@@ -97,7 +108,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return copy
 
     try:
-        windows = line_windows(written(hashed_lines(docs, min_words), "lines"), min_words)
+        windows = written(line_windows(hashed_lines(docs), min_words), "windows")
         repeated = written(windows.groupBy("passage").count().where("count > 1").select("passage"), "repeated")
         held = written(windows.join(repeated, "passage", "left_semi"), "held")
         first = written(held.groupBy("passage").agg(F.min(F.struct("dup_id", "at")).alias("first")), "first")
