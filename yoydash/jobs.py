@@ -22,6 +22,7 @@ from yoydash.operators import (classify, compare, dimensions, drivers, effects,
 from yoydash.plans import history, ingest, pipeline, site_history
 from yoydash.sources.sinks import ensure_database, materialize, publish_table
 from yoydash.sources.tables import read_sources, read_table
+from yoydash.streaming import closure_sales
 from yoydash.streaming import sales_streams as ss
 
 DEFAULT = ReportConfig()
@@ -511,6 +512,12 @@ def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConf
     return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
 
 
+def closed_site_sales_live(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Sales on days on which their site was reported closed, followed as sales and reports arrive."""
+    return closure_sales.follow_closed_sales(ss.sales_stream(spark, f"{base_dir}/pos_sales*.parquet"),
+                                             closure_sales.calendar_stream(spark, f"{base_dir}/site_calendar*.parquet"), base_dir)
+
+
 def replay_load_batches(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Per load day, how many same-site statuses the day's lines change."""
     return history.replay_load_batches(_sources(spark, base_dir), config)
