@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
-from yoydash.operators import dimensions
-from yoydash.plans import pipeline
+from yoydash.operators import compare, dimensions, enrich
+from yoydash.plans import history, pipeline
 from yoydash.sources.tables import POS_SALES_SCHEMA, Sources
 
 FRANCHISE = "7100 - East Full Franchise POS"
@@ -158,3 +158,21 @@ def test_no_sales_gives_empty_tables_with_schemas(spark):
     tables = pipeline.dashboard_tables(fact, src, CONFIG)
     assert all(df.count() == 0 for df in tables.values())
     assert tables["dim_product"].schema["package_qty"].dataType.simpleString() == "decimal(9,2)"
+
+
+def test_report_dates_share_sums_however_many_products_a_site_sells(spark):
+    day, dates = dt.date(2026, 10, 21), [dt.date(2026, 10, 28), dt.date(2026, 11, 4)]
+    # The mapping lists B1 twice, which doubles its return and so cancels the two units of B2.
+    rows = [sale(day, product=p, upc=str(p), desc=f"ITEM {p}", category="Wine", brand="B2", units=u) for p, u in enumerate([5.0, -5.0, 2.0])]
+    src = build(spark, rows + [sale(day, product=9, category="Wine", units=-1.0)])
+    src = src.replace(brand_mapping=src.brand_mapping.union(src.brand_mapping))
+    dated = [(d, pipeline.windows_for(CONFIG.with_as_of(d))) for d in dates]
+    lines = enrich.site_lines(pipeline.scoped_sales(src, CONFIG), src.brand_mapping, CONFIG)
+    weekly = compare.compare_report_dates(lines, pipeline.calendar(src, CONFIG), dated, CONFIG, compare.SITE_GRAIN)
+    assert sorted(r.as_of for r in weekly.collect()) == [dates[0]] * 2 + [dates[1]] * 2
+    snaps = history.as_of_snapshots(src, CONFIG, dates, "dashboard.snapshots_of_products")
+    for d in dates:
+        config = CONFIG.with_as_of(d)
+        want = dimensions.dim_site(pipeline.build_fact(src, config), pipeline.franchise(src, config), config)
+        assert snaps.where(F.col("as_of") == d).select(*want.columns).collect() == want.collect() != []
+        assert want.first().same_site == "PY Only"

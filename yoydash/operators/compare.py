@@ -30,6 +30,8 @@ PROMOTION_COLUMNS = ("promotion_key", "promotion_id", "promotion_desc", "promoti
 # The 29 columns of one weekly comparison row's key.
 GRAIN = (SITE_COLUMNS + WEEK_COLUMNS + HIERARCHY_COLUMNS + PRODUCT_COLUMNS
          + ("sys_environment_name",) + PROMOTION_COLUMNS)
+# The part of it that the site dimension and the same-site status behind it depend on.
+SITE_GRAIN = SITE_COLUMNS + ("week_end_date", "unified_category", "unified_sub_category", "item_desc", "brand", "manufacturer")
 MEASURES = ("units_cy", "units_py", "sales_cy", "sales_py")
 
 
@@ -75,14 +77,13 @@ def _aligned(scoped: DataFrame, calendar: DataFrame) -> DataFrame:
     return scoped.join(cal, scoped["business_date"] == cal["_py_day"], "left")
 
 
-def _periods(windows: ReportWindows, as_of=None) -> list[Column]:
+def _periods(windows: ReportWindows) -> list[Column]:
     """The current-year and prior-year memberships of a line, as nullable structs."""
     day = F.col("business_date")
-    tag = [F.lit(as_of).alias("as_of")] if as_of is not None else []
     cy = F.when(windows.in_cy(day), F.struct(
-        *tag, F.lit(True).alias("is_cy"), F.col("week_end_date"), F.col("fiscal_year"), F.col("fiscal_week")))
+        F.lit(True).alias("is_cy"), F.col("week_end_date"), F.col("fiscal_year"), F.col("fiscal_week")))
     py = F.when(windows.in_py(day) & F.col("_py_day").isNotNull(), F.struct(
-        *tag, F.lit(False).alias("is_cy"), F.col("_py_week_end").alias("week_end_date"),
+        F.lit(False).alias("is_cy"), F.col("_py_week_end").alias("week_end_date"),
         F.col("_py_year").alias("fiscal_year"), F.col("_py_week").alias("fiscal_week")))
     return [cy, py]
 
@@ -116,15 +117,31 @@ def compare_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindo
     return _sum_years(periods, grain_columns("_period"), config)
 
 
-def compare_report_dates(scoped: DataFrame, calendar: DataFrame, dated: list[tuple], config: ReportConfig
-                         ) -> DataFrame:
+def compare_report_dates(scoped: DataFrame, calendar: DataFrame, dated: list[tuple], config: ReportConfig,
+                         columns: tuple[str, ...] = GRAIN) -> DataFrame:
     """The weekly comparison of several report dates at once, keyed by ``as_of``.
 
     ``dated`` lists ``(as_of, windows)``; ``scoped`` and ``calendar`` must cover
-    the union of the windows. Each line expands into every (report date, year)
-    it counts in, so one scan and one aggregate serve all report dates.
+    the union of the windows. Windows only move forward from one report date to
+    the next, so a day counts in an unbroken run of them. Lines are summed by
+    the grain ``columns`` and that run first, and only the sums are repeated per
+    report date. A week at the edge of a window can come in two parts, which add up.
     """
-    joined = _aligned(scoped, calendar)
-    memberships = [m for as_of, windows in dated for m in _periods(windows, as_of)]
-    periods = joined.withColumn("_period", F.explode(F.array_compact(F.array(*memberships))))
-    return _sum_years(periods, [F.col("_period.as_of").alias("as_of"), *grain_columns("_period")], config)
+    dated = sorted(dated)
+    day = F.col("business_date")
+
+    def run(member, **period) -> Column:
+        inside = [F.when(member(w), F.lit(as_of)) for as_of, w in dated]
+        ends = (inside[0], inside[0]) if len(inside) == 1 else (F.least(*inside), F.greatest(*inside))
+        return F.when(ends[0].isNotNull(), F.struct(
+            ends[0].alias("first"), ends[1].alias("last"), *[c.alias(name) for name, c in period.items()]))
+
+    cy = run(lambda w: w.in_cy(day), is_cy=F.lit(True), week_end_date=F.col("week_end_date"),
+             fiscal_year=F.col("fiscal_year"), fiscal_week=F.col("fiscal_week"))
+    py = run(lambda w: w.in_py(day) & F.col("_py_day").isNotNull(), is_cy=F.lit(False), week_end_date=F.col("_py_week_end"),
+             fiscal_year=F.col("_py_year"), fiscal_week=F.col("_py_week"))
+    periods = _aligned(scoped, calendar).withColumn("_period", F.explode(F.array_compact(F.array(cy, py))))
+    grain = [c for name, c in zip(GRAIN, grain_columns("_period")) if name in columns]
+    sums = _sum_years(periods, [F.col("_period.first").alias("_first"), F.col("_period.last").alias("_last"), *grain], config)
+    dates = F.filter(F.array(*[F.lit(as_of) for as_of, _ in dated]), lambda d: d.between(F.col("_first"), F.col("_last")))
+    return sums.withColumn("as_of", F.explode(dates)).drop("_first", "_last")

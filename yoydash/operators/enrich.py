@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
-from yoydash.functions.columns import brand_key
+from yoydash.functions.columns import brand_key, clean_brand, contains_text
 from yoydash.functions.joins import bounded_broadcast
 
 FIXTURE_FLAGS = ("wine_fixture", "pb_rack", "breezer_cooler", "standing_cooler")
@@ -42,6 +42,24 @@ def enrich_brand(df: DataFrame, brand_mapping: DataFrame, config: ReportConfig)
     return fill_defaults(joined, {"brand_group": config.brand_group_default})
 
 
+def site_lines(sales: DataFrame, brand_mapping: DataFrame, config: ReportConfig) -> DataFrame:
+    """Sales lines without the product details that make no difference to their site.
+
+    A site's units depend on a brand only where the mapping lists it more than
+    once and so multiplies its sales, and on a description only through the
+    touch-button text. Without the rest, far fewer sums describe a site-week.
+    """
+    keys = ["brand_desc", "country", "unified_category"]
+    repeated = bounded_broadcast(
+        conform_columns(brand_mapping, {"category": "unified_category"}, tuple(keys))
+        .groupBy(*keys).agg((F.count(F.lit(1)) > 1).alias("_repeated")).where("_repeated"), config.broadcast_max_rows)
+    keyed = with_brand_key(sales.withColumn("brand", clean_brand()), config).join(repeated, keys, "left")
+    brand = F.when(F.col("_repeated"), F.col("brand_desc"))
+    touch_button = F.when(contains_text("item_desc", config.touch_button_text), F.lit(config.touch_button_text))
+    return (keyed.withColumns({"brand": brand, "manufacturer": brand, "item_desc": touch_button})
+            .drop("brand_desc", "_repeated"))
+
+
 def enrich_fixtures(df: DataFrame, site_fixture: DataFrame, config: ReportConfig) -> DataFrame:
     """Left-join store fixtures on site; missing flags become ``No``, group the text ``None``."""
     fixtures = bounded_broadcast(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
 from yoydash.functions.columns import activity_status, contains_text, share_qualifies
-from yoydash.operators import classify, compare, dimensions, periods
+from yoydash.operators import classify, compare, dimensions, enrich, periods
 from yoydash.plans import pipeline
 from yoydash.sources.sinks import (ensure_database, location_has_data, materialize, publish_table, register_table,
                                    replace_partitions, stage)
@@ -90,9 +90,9 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
                     fmt: str = "parquet") -> DataFrame:
     """Site dimension for each past report date, one table partition per date.
 
-    All report dates share one scan of the sales: every line expands into the
-    (report date, year) pairs it counts in, and the comparison, status, fact and
-    site dimension carry ``as_of`` as an extra key. Only the partitions of the
+    All report dates share one scan of the sales. Lines are summed to what a
+    site depends on before they are repeated per report date, and the comparison,
+    status, fact and site dimension carry ``as_of`` as an extra key. Only the partitions of the
     given dates are replaced, so re-running one date leaves the others as they
     were, and a date without sales ends up without rows.
     """
@@ -106,9 +106,10 @@ def as_of_snapshots(sources: Sources, config: ReportConfig, dates: list[dt.date]
     scoped = pipeline.scoped_sales(sources, config, first, last)
     calendar = periods.fiscal_calendar(sources.calendar_date, sources.fiscal_week, sources.fiscal_period,
                                        span, config.window_days)
-    weekly = compare.compare_report_dates(scoped, calendar, dated, config)
+    weekly = compare.compare_report_dates(enrich.site_lines(scoped, sources.brand_mapping, config), calendar, dated, config,
+                                          compare.SITE_GRAIN)
     keys = ("as_of",)
-    fact = pipeline.build_fact(sources, config, weekly=weekly, extra_keys=keys)
+    fact = pipeline.enrich_weekly(weekly, sources, config, extra_keys=keys)
     snaps = dimensions.dim_site(fact, pipeline.franchise(sources, config), config, extra_keys=keys)
     if not spark.catalog.tableExists(table) and location_has_data(spark, table):
         register_table(spark, table, fmt, ("as_of",))

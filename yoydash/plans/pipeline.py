@@ -62,26 +62,32 @@ def check_lookups(sources: Sources, config: ReportConfig) -> None:
         raise ValueError(f"{count} lookup keys match more than one row: {listed}{more}")
 
 
-def build_fact(sources: Sources, config: ReportConfig, weekly: DataFrame | None = None,
-               extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """The enriched weekly fact every dashboard table derives from.
+def enrich_weekly(weekly: DataFrame, sources: Sources, config: ReportConfig,
+                  extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Weekly rows with same-site status, brand key and group, and store fixtures.
 
-    Weekly rows get a brand key and brand group, store fixtures and the
-    same-site status of their site, week and sub-category, then the composite
-    keys the dashboard relates tables on. ``extra_keys`` (such as ``as_of``)
-    are carried through status and matched when attaching it.
+    ``extra_keys`` (such as ``as_of``) are carried through status and matched
+    when attaching it.
     """
     if config.validate_lookups:
         check_lookups(sources, config)
-    weekly = weekly if weekly is not None else weekly_comparison(sources, config)
     # Status comes from the weekly rows themselves, before lookups can multiply them.
     with_status = classify.status_by_window(weekly, config, config.status_by_category, extra_keys)
     branded = enrich.enrich_brand(enrich.with_brand_key(with_status, config), sources.brand_mapping, config)
-    fixtured = enrich.enrich_fixtures(branded, sources.site_fixture, config)
-    return (fixtured
+    return enrich.enrich_fixtures(branded, sources.site_fixture, config)
+
+
+def build_fact(sources: Sources, config: ReportConfig) -> DataFrame:
+    """The enriched weekly fact every dashboard table derives from.
+
+    Weekly rows get a brand key and brand group, store fixtures and the
+    same-site status of their site, week and sub-category, then the composite
+    keys the dashboard relates tables on.
+    """
+    return (enrich_weekly(weekly_comparison(sources, config), sources, config)
             .withColumn("fiscal_year_week", fiscal_year_week())
             .withColumn("site_week_key", site_week_key())
-            .select(*extra_keys, *FACT_COLUMNS))
+            .select(*FACT_COLUMNS))
 
 
 def dashboard_tables(fact: DataFrame, sources: Sources, config: ReportConfig) -> dict[str, DataFrame]:
