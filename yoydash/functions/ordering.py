@@ -50,13 +50,40 @@ def preference_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> Column:
     return F.struct(*fields)
 
 
+#: Bits that mark repeated keys, 64 to a row: at most two million rows to broadcast, whatever the number of keys.
+MARKS = 1 << 27
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs once, and all others.
+
+    Only the keys are shuffled to find those that repeat. Each of them sets one
+    bit, chosen by its hash; a key that occurs once but shares its bit goes to
+    the second part too, and does no harm there.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(MARKS))
+    marks = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+             .select(slot.alias("_slot"))
+             .groupBy(F.expr("_slot div 64").alias("_word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 AS int))")).alias("_bits")))
+    marked = (df.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64"))
+              .join(F.broadcast(marks), "_word", "left"))
+    repeats = F.expr("coalesce(getbit(_bits, cast(_slot % 64 AS int)) = 1, false)")
+    return marked.where(~repeats).select(*df.columns), marked.where(repeats).select(*df.columns)
+
+
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per ``keys``: the row that wins ``order``; remaining ties go to the largest row."""
+    """One row per ``keys``: the row that wins ``order``; remaining ties go to the largest row.
+
+    Rows whose key occurs once stay where they are; only the others are compared.
+    """
     payload = [c for c in df.columns if c not in keys]
     best = F.max(F.struct(preference_key(df, order).alias("_pref"),
                           F.struct(*[F.col(c) for c in payload]).alias("_row")))
-    return (df.groupBy(*keys).agg(best.alias("_best"))
-            .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]))
+    single, repeated = split_repeated(df, keys)
+    picked = repeated.groupBy(*keys).agg(best.alias("_best"))
+    columns = [*keys, *payload]
+    return single.select(*columns).union(picked.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]))
 
 
 def least_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> Column:

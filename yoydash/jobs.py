@@ -508,7 +508,7 @@ def streaming_dedup_sales(spark: SparkSession, base_dir: str, config: ReportConf
                           table: str = "streams.current_sales") -> DataFrame:
     """Stream the sales files of ``base_dir`` into a table of current line versions."""
     stream = ss.sales_stream(spark, f"{base_dir}/pos_sales*.parquet")
-    result = ss.run_to_table(ss.current_versions(stream), table, "current_sales", base_dir)
+    result = ss.follow_versions(stream, table, "current_sales", base_dir)
     return result.select("sale_line_id", "loaded_at", "single_units", "sales_usd")
 
 

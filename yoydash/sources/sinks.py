@@ -30,18 +30,24 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{table}.versions"
 
 
-def current_version(spark: SparkSession, name: str) -> str | None:
-    """The folder of the last version that was written to its end."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+def newest_complete(spark: SparkSession, folder: str, before: str | None = None) -> str | None:
+    """The last version in ``folder`` that was written to its end, of those whose names sort ``before``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     versions = sorted((f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith(VERSION)),
                       key=lambda v: v.getName(), reverse=True)
-    done = (v for v in versions if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
+    done = (v for v in versions if (before is None or v.getName() < before)
+            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
     return next((v.toString() for v in done), None)
 
 
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the last version of a table that was written to its end."""
+    return newest_complete(spark, table_location(spark, name))
+
+
 def location_has_data(spark: SparkSession, name: str) -> bool:
     """Whether an earlier run has written the table."""
     return current_version(spark, name) is not None
@@ -68,7 +74,7 @@ _written: dict[str, list[str]] = {}
 KEPT_VERSIONS = 2
 
 
-def _delete_folder(spark: SparkSession, folder: str) -> None:
+def delete_folder(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -121,7 +127,7 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet",
     written = _written.setdefault(location, [])
     written.append(folder)
     while len(written) > KEPT_VERSIONS:
-        _delete_folder(spark, written.pop(0))
+        delete_folder(spark, written.pop(0))
     return spark.table(name)
 
 
@@ -171,7 +177,7 @@ def stage(df: DataFrame, label: str) -> tuple[DataFrame, Callable[[], None]]:
         df.write.parquet(folder)
 
     def discard() -> None:
-        _delete_folder(spark, folder)
+        delete_folder(spark, folder)
 
     return spark.read.parquet(folder), discard
 

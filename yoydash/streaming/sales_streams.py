@@ -1,8 +1,8 @@
 """Running weekly totals and a current-version table from a stream of sales files.
 
-Both jobs read Parquet files as they land in a folder, keep their aggregation
-state and the list of processed files in a checkpoint, and publish the full
-result to a table after every micro-batch. A restart from the same
+Both jobs read Parquet files as they land in a folder, keep their state and the
+list of processed files in a checkpoint, and publish the full result to a table
+after every micro-batch. A restart from the same
 checkpoint resumes where it stopped: files already processed are not read
 again and the state already holds their contribution, so nothing is counted
 twice.
@@ -11,14 +11,16 @@ twice.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yoydash.functions.ordering import preference_key
+from yoydash.functions.ordering import preference_key, split_repeated
 from yoydash.operators.quality import LATEST_VERSION_ORDER
-from yoydash.sources.sinks import checkpoint_root, ensure_database, publish_table, register_table, table_location
+from yoydash.sources.sinks import (KEPT_VERSIONS, VERSION, checkpoint_root, delete_folder, ensure_database, newest_complete,
+                                   publish_table, register_table, table_location)
 from yoydash.sources.tables import POS_SALES_SCHEMA
 
 
@@ -43,7 +45,7 @@ def weekly_totals(sales: DataFrame) -> DataFrame:
 
 
 def current_versions(sales: DataFrame) -> DataFrame:
-    """Winning version per sale line under the latest-version order, kept as streaming state.
+    """Winning version per sale line under the latest-version order, of a table or as the state of a stream.
 
     A line arriving later but loaded earlier than one already seen simply
     loses the comparison, so arrival order does not matter.
@@ -73,15 +75,51 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str, fmt: str
     return writer.start()
 
 
-def run_to_table(result: DataFrame, table: str, job: str, source: str, fmt: str = "parquet") -> DataFrame:
-    """Process everything available in ``source``, then return the published table."""
-    spark = result.sparkSession
-    if "." in table:
-        ensure_database(spark, table.rpartition(".")[0].strip("`"))
-    query = publish_each_batch(result, table, checkpoint_for(spark, job, table, source), fmt)
+def _finish(spark: SparkSession, query: StreamingQuery, table: str, fmt: str) -> DataFrame:
+    """Wait for the stream to process what is there, then return the published table."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
     register_table(spark, table, fmt)  # without new files nothing was published in this session
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def run_to_table(result: DataFrame, table: str, job: str, source: str, fmt: str = "parquet") -> DataFrame:
+    """Process everything available in ``source``, then return the published table."""
+    spark = result.sparkSession
+    if "." in table:
+        ensure_database(spark, table.rpartition(".")[0].strip("`"))
+    query = publish_each_batch(result, table, checkpoint_for(spark, job, table, source), fmt)
+    return _finish(spark, query, table, fmt)
+
+
+def follow_versions(sales: DataFrame, table: str, job: str, source: str, fmt: str = "parquet") -> DataFrame:
+    """Process all sales lines available in ``source``, then return the table of their current versions.
+
+    The state, one row per sale line, lies as files beside the progress of the
+    stream, so it needs no memory between micro-batches. Each micro-batch is
+    merged with the state before it into a new one. After a stop midway, the
+    micro-batch starts again from the same state, so the table comes out the same.
+    """
+    spark = sales.sparkSession
+    if "." in table:
+        ensure_database(spark, table.rpartition(".")[0].strip("`"))
+    home = checkpoint_for(spark, job, table, source)
+    written: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        name = f"{VERSION}{batch_id:020d}"
+        before = newest_complete(session, f"{home}/lines", name)
+        lines = session.read.schema(batch.schema).parquet(before).unionByName(batch) if before else batch
+        written.append(f"{home}/lines/{name}-{uuid.uuid4().hex}")
+        single, repeated = split_repeated(lines, ["sale_line_id"])
+        single.unionByName(current_versions(repeated)).write.parquet(written[-1])
+        publish_table(session.read.schema(batch.schema).parquet(written[-1]), table, fmt)
+        while len(written) > KEPT_VERSIONS:
+            delete_folder(session, written.pop(0))
+
+    query = (sales.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/progress")
+             .trigger(availableNow=True).start())
+    return _finish(spark, query, table, fmt)
