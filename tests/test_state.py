@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yoydash import jobs
 from yoydash.config import ReportConfig
+from yoydash.functions.ordering import split_repeated
 from yoydash.operators import quality, reports
 from yoydash.plans import history, incremental, ingest
 from yoydash.sources.sinks import ensure_database, publish_table
@@ -135,6 +136,16 @@ def test_stream_dedup_equals_batch(spark, sf001):
     assert same_rows(got.select(*want.columns), want)
 
 
+def test_a_batch_reads_lines_of_its_weeks_without_shuffling_all_sales(spark, sf001):
+    sales = read_sources(spark, sf001).pos_sales
+    touched = sales.limit(1).select("site_number", "week_end_date").localCheckpoint()
+    site, week = touched.first()
+    found = incremental.lines_of(sales, touched, ReportConfig())
+    near = F.col("business_date").between(F.lit(week - dt.timedelta(days=370)), F.lit(week - dt.timedelta(days=364)))
+    assert same_rows(found, sales.where((F.col("site_number") == site) & ((F.col("week_end_date") == week) | near)))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
 def test_replay_matches_recomputing_each_day(spark, sf001):
     config = ReportConfig()
     sources = read_sources(spark, sf001)

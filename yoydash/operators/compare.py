@@ -112,9 +112,17 @@ def compare_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindo
     lines keep their own fiscal week, prior-year lines take the week of the
     aligned calendar day and are dropped when that day is missing.
     """
-    joined = _aligned(scoped, calendar)
-    periods = joined.withColumn("_period", F.explode(F.array_compact(F.array(*_periods(windows)))))
-    return _sum_years(periods, grain_columns("_period"), config)
+    return _sum_years(_in_periods(scoped, calendar, windows), grain_columns("_period"), config)
+
+
+def _in_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows) -> DataFrame:
+    """Scoped lines, once for each year they count in."""
+    return _aligned(scoped, calendar).withColumn("_period", F.explode(F.array_compact(F.array(*_periods(windows)))))
+
+
+def site_weeks(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows) -> DataFrame:
+    """The site-weeks that :func:`compare_periods` has rows for."""
+    return _in_periods(scoped, calendar, windows).select("site_number", "_period.week_end_date").distinct()
 
 
 def compare_report_dates(scoped: DataFrame, calendar: DataFrame, dated: list[tuple], config: ReportConfig,

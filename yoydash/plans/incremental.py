@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yoydash.config import ReportConfig
+from yoydash.functions.joins import bounded_broadcast
+from yoydash.operators import compare
 from yoydash.plans import pipeline
 from yoydash.sources.sinks import ensure_database, materialize, overwrite_partitions, publish_table
 from yoydash.sources.tables import Sources
@@ -28,11 +30,17 @@ def store_weekly(sources: Sources, config: ReportConfig, table: str, fmt: str =
 
 
 def lines_of(sales: DataFrame, touched: DataFrame, config: ReportConfig) -> DataFrame:
-    """Sales lines that can count in the touched site-weeks, in their own year or as the prior year of the next."""
+    """Sales lines that can count in the touched site-weeks, in their own year or as the prior year of the next.
+
+    Each site-week is listed once in ``touched``, so that neither join repeats a line.
+    """
     a_year_on = F.next_day(F.date_add("business_date", config.window_days - 1), "Sun")
-    keys = touched.select(F.col("site_number").alias("_site"), F.col(WEEK_PARTITION).alias("_week"))
-    counts_in = (F.col("_week") == F.col(WEEK_PARTITION)) | (F.col("_week") == a_year_on)
-    return sales.join(keys, (F.col("site_number") == F.col("_site")) & counts_in, "left_semi")
+    found = sales
+    for mark, week in (("_own", F.col(WEEK_PARTITION)), ("_next", a_year_on)):
+        keys = touched.select(F.col("site_number").alias(f"{mark}_site"), F.col(WEEK_PARTITION).alias(f"{mark}_week"))
+        keys = bounded_broadcast(keys, config.broadcast_max_rows)
+        found = found.join(keys, (F.col("site_number") == F.col(f"{mark}_site")) & (week == F.col(f"{mark}_week")), "left")
+    return found.where("_own_site IS NOT NULL OR _next_site IS NOT NULL").select(*sales.columns)
 
 
 def apply_batch(sources: Sources, batch: DataFrame, config: ReportConfig, table: str) -> None:
@@ -41,7 +49,10 @@ def apply_batch(sources: Sources, batch: DataFrame, config: ReportConfig, table:
     ``sources.pos_sales`` holds all lines loaded so far, the batch included.
     """
     spark = batch.sparkSession
-    touched = materialize(pipeline.weekly_comparison(sources.replace(pos_sales=batch), config).select(*SITE_WEEK).distinct())
+    arrived = sources.replace(pos_sales=batch)
+    touched = bounded_broadcast(materialize(compare.site_weeks(
+        pipeline.scoped_sales(arrived, config), pipeline.calendar(arrived, config), pipeline.windows_for(config))),
+        config.broadcast_max_rows)
     affected = sources.replace(pos_sales=lines_of(sources.pos_sales, touched, config))
     fresh = pipeline.weekly_comparison(affected, config).join(touched, SITE_WEEK, "left_semi")
     stored = spark.table(table)
