@@ -136,6 +136,20 @@ def test_stream_dedup_equals_batch(spark, sf001):
     assert same_rows(got.select(*want.columns), want)
 
 
+def test_followed_versions_survive_a_restart(spark, sf001):
+    sales = read_sources(spark, sf001).pos_sales
+    folder, staging = tempfile.mkdtemp(prefix="stream-follow-"), tempfile.mkdtemp(prefix="stream-follow-staging-")
+    _write_files(spark, sales, staging, 3)
+    for names in (sorted(os.listdir(staging))[:1], sorted(os.listdir(staging))[1:]):
+        for name in names:
+            shutil.copy(os.path.join(staging, name), folder)
+        stream = ss.sales_stream(spark, folder, "pos_sales*.parquet", max_files_per_trigger=1)
+        got = ss.follow_versions(stream, "streams.followed", "followed", folder)
+    want = quality.sales_dedup_latest(sales)
+    assert same_rows(got.select(*want.columns), want)
+    assert "lines" in os.listdir(checkpoint_for(spark, "followed", "streams.followed", folder).replace("file:", ""))
+
+
 def test_a_batch_reads_lines_of_its_weeks_without_shuffling_all_sales(spark, sf001):
     sales = read_sources(spark, sf001).pos_sales
     touched = sales.limit(1).select("site_number", "week_end_date").localCheckpoint()
