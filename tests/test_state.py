@@ -136,6 +136,13 @@ def test_stream_dedup_equals_batch(spark, sf001):
     assert same_rows(got.select(*want.columns), want)
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 7) AS k", "id AS v").union(spark.createDataFrame([(3, -1), (None, -2)], "k long, v long"))
+    single, repeated = split_repeated(rows, ["k"])
+    assert {3, 7, -1, -2} <= {r.v for r in repeated.collect()}
+    assert repeated.count() < 10 and same_rows(single.union(repeated), rows)
+
+
 def test_followed_versions_survive_a_restart(spark, sf001):
     sales = read_sources(spark, sf001).pos_sales
     folder, staging = tempfile.mkdtemp(prefix="stream-follow-"), tempfile.mkdtemp(prefix="stream-follow-staging-")
