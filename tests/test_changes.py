@@ -3,9 +3,13 @@
 import datetime as dt
 import itertools
 
+from pyspark.sql import functions as F
+
 from yoydash import jobs
 from yoydash.operators.similar_names import brand_mapping_suggestions
-from yoydash.plans.history import changed_rows
+from yoydash.plans import pipeline
+from yoydash.plans.history import changed_rows, changed_weeks
+from yoydash.sources.tables import read_sources
 
 
 def edits(a: str, b: str) -> int:
@@ -52,3 +56,14 @@ def test_change_log_swaps_with_its_dates(spark, sf001):
     assert back == {name: (b, a, gone, new) for name, (a, b, new, gone) in there.items()}
     assert all(b - a == new - gone for a, b, new, gone in there.values())
     assert {r[0]: r[1] for r in jobs.dashboard_refresh(spark, sf001).collect()} == {n: v[1] for n, v in there.items()}
+
+
+def test_report_dates_share_the_fact_of_all_weeks_but_those_at_the_edges(spark, sf001):
+    sources, config = read_sources(spark, sf001), jobs.DEFAULT
+    earlier = config.with_as_of(config.as_of - dt.timedelta(days=7))
+    weeks = changed_weeks(sources, config, earlier)
+    assert 0 < len(weeks) < 6
+    # Sums of doubles depend on the order of the rows in their last digits.
+    old, new = [pipeline.build_fact(sources, c).where(~F.col("week_end_date").isin(list(weeks)))
+                .withColumns({u: F.round(u, 6) for u in ("units_cy", "units_py")}) for c in (earlier, config)]
+    assert old.count() > 0 and old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()

@@ -120,6 +120,11 @@ def _in_periods(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows)
     return _aligned(scoped, calendar).withColumn("_period", F.explode(F.array_compact(F.array(*_periods(windows)))))
 
 
+def day_periods(days: DataFrame, calendar: DataFrame, windows: ReportWindows) -> DataFrame:
+    """In which year and week :func:`compare_periods` counts sales of these days."""
+    return _in_periods(days, calendar, windows).select("business_date", "_period.*")
+
+
 def site_weeks(scoped: DataFrame, calendar: DataFrame, windows: ReportWindows) -> DataFrame:
     """The site-weeks that :func:`compare_periods` has rows for."""
     return _in_periods(scoped, calendar, windows).select("site_number", "_period.week_end_date").distinct()

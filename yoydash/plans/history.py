@@ -128,6 +128,15 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
                                              F.count_if("_new").alias("rows_after"))
 
 
+def changed_weeks(sources: Sources, config: ReportConfig, previous: ReportConfig) -> dict[dt.date, list[dt.date]]:
+    """Weeks to which the two report dates do not count the same days of sales alike, with all days that either counts."""
+    days = sources.pos_sales.select("business_date", *compare.WEEK_COLUMNS).distinct()
+    old, new = [compare.day_periods(days, pipeline.calendar(sources, c), pipeline.windows_for(c)) for c in (previous, config)]
+    weeks = (changed_rows(old, new).where("week_end_date IS NOT NULL").groupBy("week_end_date")
+             .agg(F.bool_or(F.expr("rows_before != rows_after")).alias("changed"), F.collect_set("business_date").alias("days")))
+    return {r["week_end_date"]: r["days"] for r in weeks.where("changed").collect()}
+
+
 def refresh_change_log(sources: Sources, config: ReportConfig, previous: dt.date,
                        database: str = "dashboard", fmt: str = "parquet") -> DataFrame:
     """How many rows each dashboard table gains and loses between two report dates.
@@ -135,11 +144,22 @@ def refresh_change_log(sources: Sources, config: ReportConfig, previous: dt.date
     Both dates read the same sources. The rows themselves go to tables named
     ``TABLE_changes``, marked ``added`` or ``removed`` in column ``change`` and
     repeated as often as they came or went.
+
+    The fact of a week depends on the sales that count in that week alone. So
+    the previous fact is computed only for weeks that count other days by now,
+    and shares all others with the new one.
     """
     spark = sources.pos_sales.sparkSession
     ensure_database(spark, database)
-    facts = [(c, *stage(pipeline.build_fact(sources, c), "fact")) for c in (config.with_as_of(previous), config)]
-    before, after = [pipeline.dashboard_tables(fact, sources, c) for c, fact, _ in facts]
+    earlier = config.with_as_of(previous)
+    weeks = changed_weeks(sources, config, earlier)
+    in_changed = F.col("week_end_date").isin(list(weeks))
+    their_sales = sources.pos_sales.where(F.col("business_date").isin(list(set().union(*weeks.values()))))
+    fact, discard = stage(pipeline.build_fact(sources, config), "fact")
+    replaced, discard_replaced = stage(
+        pipeline.build_fact(sources.replace(pos_sales=their_sales), earlier).where(in_changed), "fact")
+    before = pipeline.dashboard_tables(fact.where(~in_changed).unionByName(replaced), sources, earlier)
+    after = pipeline.dashboard_tables(fact, sources, config)
     counted = []
     for name, table in before.items():
         rows = materialize(changed_rows(table, after[name]))
@@ -151,6 +171,6 @@ def refresh_change_log(sources: Sources, config: ReportConfig, previous: dt.date
         totals = [F.coalesce(F.sum(value), F.lit(0).cast("long"))
                   for value in ("rows_before", "rows_after", F.greatest(gain, F.lit(0)), F.greatest(-gain, F.lit(0)))]
         counted.append((name, *rows.agg(*totals).first()))
-    for _, _, discard in facts:
-        discard()
+    discard()
+    discard_replaced()
     return spark.createDataFrame(counted, "table_name string, rows_before long, rows_after long, added long, removed long")
