@@ -15,7 +15,7 @@ from yoydash.llm.language_crf import fit, keep_identified, predict_languages, tr
 from yoydash.llm.language_model import score_texts
 from yoydash.llm.line_dedup import remove_repeated_lines
 from yoydash.llm.mixing import mix_sources, take_copies
-from yoydash.llm.packing import cut_pieces, fill_sequences, pack_documents
+from yoydash.llm.packing import ChunkEncoder, cut_pieces, fill_sequences, pack_documents
 from yoydash.llm.paragraph_sketch import compare_versions
 from yoydash.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from yoydash.llm.url_filter import UrlRule, judge_urls
@@ -163,6 +163,13 @@ def test_packing_keeps_every_token(spark):
     assert cut_pieces(frame(spark, []), TOKENIZER).count() == pack_documents(frame(spark, []), TOKENIZER).count() == 0
 
 
+def test_words_are_kept_once_whatever_marks_follow():
+    encoder = ChunkEncoder(TOKENIZER)
+    text = "A word word. word, (word) word?! word### word's word'. word"
+    assert encoder.ids(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert {c for c in encoder if c.startswith(" word")} == {" word", " word's", " word'."}
+
+
 def test_sequences_hold_every_piece_once():
     rng = np.random.default_rng(2)
     for _ in range(200):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import bisect
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -40,8 +41,11 @@ CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: Separators that Python takes for white space and the tokenizer does not.
 UNLIKE = re.compile("[\x1c-\x1f]")
 
-#: Most chunks whose ids a worker keeps.
-KEPT_CHUNKS = 400_000
+#: Marks that the tokenizer parts from the letters before them; an apostrophe can begin an ending such as 's.
+MARKS = string.punctuation.replace("'", "")
+
+#: Most chunks whose ids a worker keeps, about 200 bytes each.
+KEPT_CHUNKS = 800_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -67,13 +71,13 @@ class ChunkEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        # Letters are one word to the tokenizer, so its model can read them directly.
-        word = chunk.rstrip(".,;:!?")
+        word = chunk.rstrip(MARKS)
         if word.removeprefix(" ").isalpha():
+            if word != chunk:  # only the parts are kept: a word recurs with other marks behind it
+                return self[word] + self[chunk[len(word):]]
+            # Letters are one word to the tokenizer, so its model can read them directly.
             tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
             ids = array("I", [t.id for t in tokens]).tobytes()
-            if word != chunk:
-                ids += self[chunk[len(word):]]
         else:
             ids = self._whole(chunk)
         self[chunk] = ids
